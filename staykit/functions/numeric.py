@@ -64,26 +64,13 @@ def rounded_mean(total: Column, n: Column, places: int = 2) -> Column:
 def plain_decimal_text(c: Column) -> Column:
     """Double to text in shortest round-trip form with a point and no exponent.
 
-    Spark prints 1.0E7 and 1.0E-4 for large and small magnitudes; those are
-    rewritten positionally ('10000000.0', '0.0001'). Null stays null.
+    Spark prints magnitudes from 1e7 up and below 1e-3 with an exponent
+    (1.0E7, 1.0E-4). Those go through a decimal, whose text is positional,
+    and lose padding zeros ('10000000.0', '0.0001'). Beyond 1e28, and for
+    digits past the 37th decimal place, the exponent form is kept. Null stays null.
     """
     s = c.cast("string")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    body = F.regexp_replace(s, "^-", "")
-    mantissa = F.substring_index(body, "E", 1)
-    exponent = F.substring_index(body, "E", -1).cast("int")
-    int_part = F.substring_index(mantissa, ".", 1)
-    frac_part = F.when(F.instr(mantissa, ".") > 0,
-                       F.substring_index(mantissa, ".", -1)).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.concat(int_part, frac_part), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    point = F.length(int_part) + exponent  # digits before the decimal point
-    n_digits = F.length(digits)
-    large = F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - n_digits, F.lit(0))),
-                     F.lit(".0"))
-    middle = F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
-                      F.substring(digits, point + 1, n_digits))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    rewritten = F.concat(sign, F.when(point >= n_digits, large)
-                         .when(point > 0, middle).otherwise(small))
-    return F.when(F.instr(s, "E") > 0, rewritten).otherwise(s)
+    as_decimal = (F.when(F.abs(c) >= F.lit(1e7), c.try_cast(T.DecimalType(38, 10)).cast("string"))
+                  .otherwise(c.try_cast(T.DecimalType(38, 37)).cast("string")))
+    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), "[.]$", ".0")
+    return F.when(F.instr(s, "E") > 0, F.coalesce(trimmed, s)).otherwise(s)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from staykit.operators.dedup import one_row_per_key
 from staykit.operators.events import lab_state, vital_stats
-from staykit.operators.filters import describe_table, filter_rows, head
+from staykit.operators.filters import answer_requests, describe_table, filter_rows, head
 from staykit.plans.features import build_stay_features, cohort_features, masked_features
 from staykit.session import work_folder
 from staykit.sources.catalog import read_source, read_sources
 from staykit.sources.csv_io import export_and_reload
+from staykit.sources.payloads import records_from_json, records_to_csv_text, records_to_json
 from staykit.sources.schemas import (
     CRITICAL_LABS,
     FEATURE_SOURCES,
@@ -181,6 +182,36 @@ def feature_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_profile(masked.select(*MASKED_COLUMNS))
 
 
+def _masked(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_feature_sources(spark, source_dir)
+    return masked_features(src["stays"], src["lab_results"], src["vital_signs"],
+                           src["severity_vars"]).select(*MASKED_COLUMNS)
+
+
+def feature_payload_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stay's prediction-safe row as a JSON array payload."""
+    masked = _masked(spark, source_dir)
+    return masked.select(KEY, records_to_json(masked, MASKED_COLUMNS).alias("payload"))
+
+
+def feature_prompt_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stay's prediction-safe row as CSV text (header line plus data line)."""
+    masked = _masked(spark, source_dir)
+    return masked.select(KEY, records_to_csv_text(masked, MASKED_COLUMNS).alias("prompt_csv"))
+
+
+def payload_rows(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Typed prediction-safe rows parsed from a column of JSON payloads."""
+    return records_from_json(payloads, payload_col, MASKED_FEATURES_SCHEMA)
+
+
+def filter_requests_batch(spark: SparkSession, source_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Answers every stored filter request against the (written) feature table."""
+    table = stay_features(spark, source_dir, output_dir)
+    return answer_requests(table, read_source(spark, source_dir, "filter_requests"), KEY)
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over the sources registered as views under their names.
 # They restate what the jobs above compute and serve as independent checks.
