@@ -11,7 +11,11 @@ from staykit.operators.quality import (
     orphan_rows,
     redelivery_measures,
 )
+from staykit.operators.validation import quarantine
+from staykit.session import work_folder
+from staykit.sources.catalog import read_sources, source_path
 from staykit.sources.catalog import read_source
+from staykit.sources.schemas import FEATURE_SOURCES, SOURCE_SCHEMAS
 
 # Sources that name a stay, checked for ids missing from the stay table.
 STAY_REFERENCING_SOURCES = ("stay_outcomes", "severity_vars", "lab_results", "vital_signs",
@@ -51,6 +55,21 @@ def lab_name_stay_counts_approx(spark: SparkSession, source_dir: str) -> DataFra
     return lab_name_stay_estimates(read_source(spark, source_dir, "lab_results"))
 
 
+def source_validation(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """Checks the five clinical sources and quarantines rows that break a rule.
+
+    Returns ``(source, rule, rows_checked, violations)``; quarantined rows are
+    written under ``<output>/quarantine`` partitioned by source.
+    """
+    sources = read_sources(spark, source_dir, FEATURE_SOURCES)
+    file_schemas = {n: spark.read.parquet(source_path(source_dir, n)).schema for n in FEATURE_SOURCES}
+    out = output_dir or work_folder(spark, "source_validation")
+    summary = quarantine(spark, sources, file_schemas, SOURCE_SCHEMAS, f"{out}/quarantine")
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
 # ----------------------------------------------------------- reference SQL
 
 ORPHAN_SOURCE_ROWS_SQL = " UNION ALL ".join(
