@@ -80,6 +80,18 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
                      bucket_of(F.col(key), n_buckets).alias("bucket"))
 
 
+def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Replaces the bucket partitions present in ``rows``, leaving all others untouched.
+
+    The rows are staged in the checkpoint folder first, so the store is never
+    read and overwritten by the same job, and the overwrite copies finished files.
+    """
+    staging = f"{checkpoint_root(spark)}/staykit/bucket-rewrite-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
 def build_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: DataFrame,
                 labs: DataFrame, vitals: DataFrame, loaded_through: str,
                 n_buckets: int = 64, key: str = KEY) -> DataFrame:
@@ -121,13 +133,7 @@ def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals
     labs = merge_lab_state(old_labs.unionByName(labs_delta), key)
     vitals = merge_vital_state(old_vitals.unionByName(vitals_delta), key)
     base = old.select(*STAY_COLUMNS, "actualicumortality", "actualiculos")
-    rows = _store_rows(base, labs, vitals, end, n_buckets, key)
-
-    staging = f"{checkpoint_root(spark)}/staykit/store-merge-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    rewrite_buckets(spark, path, _store_rows(base, labs, vitals, end, n_buckets, key))
     return read_store_features(spark, path)
 
 
@@ -172,10 +178,7 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     rows = (keep.select(*REPORT_COLUMNS)
             .unionByName(replies.select(*REPORT_COLUMNS))
             .withColumn("bucket", bucket_of(F.col(key), n_buckets)))
-    staging = f"{checkpoint_root(spark)}/staykit/report-merge-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    rewrite_buckets(spark, path, rows)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
