@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staykit.operators.dedup import one_row_per_key
 from staykit.operators.events import lab_state, vital_stats
 from staykit.operators.filters import answer_requests, describe_table, filter_rows, head
-from staykit.plans.features import build_stay_features, cohort_features, masked_features
+from staykit.plans.features import build_stay_features, features_for_cohort, masked_features
 from staykit.session import work_folder
 from staykit.sources.catalog import read_source, read_sources
 from staykit.sources.csv_io import export_and_reload
@@ -108,7 +108,7 @@ def cohort_feature_rows(spark: SparkSession, source_dir: str,
                         cohort_source: str = "prediction_replies") -> DataFrame:
     """Feature rows of the stays named in another table (by default, the replied stays)."""
     cohort = read_source(spark, source_dir, cohort_source)
-    return cohort_features(feature_table(spark, source_dir), cohort)
+    return features_for_cohort(**load_feature_sources(spark, source_dir), cohort_ids=cohort)
 
 
 def stay_lookup(spark: SparkSession, source_dir: str, stay_id: int = 100000001) -> DataFrame:
