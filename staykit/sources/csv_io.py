@@ -3,12 +3,15 @@
 Spark's CSV defaults trim spaces on write and escape quotes with a
 backslash; both would corrupt text such as ' Male' or 'a "b", c'. These
 options write RFC 4180 CSV (quotes doubled), keep spaces, write nulls as
-empty fields and empty text as "", and read multi-line fields back.
+empty fields and read multi-line fields back. Empty text is written as ""
+and, since Spark would read that as null too, read through a marker that is
+turned back into empty text, so nulls and empty text stay apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -18,13 +21,15 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
 
+# What a quoted empty field ("") reads as before it is turned back into ''.
+_EMPTY_MARK = "\u0000"
+
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes a header CSV folder (one part file per partition)."""
@@ -38,10 +43,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     ``multi_line`` allows line breaks inside quoted fields; it reads each file
     in one task, so keep files moderate in size (Spark writes one per partition).
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true" if multi_line else "false")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+          .option("emptyValue", _EMPTY_MARK)
+          .option("multiLine", "true" if multi_line else "false")
+          .option("mode", "FAILFAST")
+          .csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def export_and_reload(df: DataFrame, path: str) -> DataFrame:
