@@ -88,7 +88,7 @@ def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """
     staging = f"{checkpoint_root(spark)}/staykit/bucket-rewrite-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from rowcheck import assert_same_rows, duck
 from staykit.plans import feature_jobs as J
 
 CASES = [

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import duck
+from rowcheck import duck
 from staykit.operators.filters import FilterError, filter_rows
 from staykit.plans import feature_jobs as J
 from staykit.plans.features import build_stay_features

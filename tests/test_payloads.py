@@ -9,7 +9,7 @@ import math
 
 import pytest
 
-from conftest import duck
+from rowcheck import duck
 from staykit.functions.numeric import plain_decimal_text
 from staykit.plans import feature_jobs as J
 from staykit.sources.payloads import records_from_json

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, normalised
+from rowcheck import assert_same_rows, duck, normalised
 from reference_replies import parse
 from staykit.operators.scoring import parse_replies
 from staykit.plans import scoring_jobs as S

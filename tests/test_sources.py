@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from rowcheck import assert_same_rows, duck
 from staykit.plans import baseline, feature_jobs as J, quality_jobs as Q
 from staykit.session import work_folder
 from staykit.sources.catalog import MissingSourcesError, read_sources, source_inventory
