@@ -18,8 +18,9 @@ Merging a window of newly loaded events ``[since, until)``:
 4. overwrite just those bucket partitions (dynamic partition overwrite).
 
 Reading the store prunes partitions, so untouched buckets are neither read
-nor rewritten. More buckets mean finer rewrites; size ``n_buckets`` so a
-bucket is a few hundred MB at the target scale.
+nor rewritten. The bucket count is fixed when a store is built (by default
+one bucket per ``ROWS_PER_BUCKET`` stays) and recorded in every row, so
+merges always hash keys the way the store was written.
 """
 
 from __future__ import annotations
@@ -53,11 +54,28 @@ OPEN_END = "9999-12-31T23:59:59.999999Z"
 SUM_COLUMNS = tuple(c for m in VITAL_MEASURES for c in (f"{m}__sum", f"{m}__n"))
 
 
+# Stays per bucket when a store is built without an explicit bucket count;
+# about 50 MB of Parquet per bucket file.
+ROWS_PER_BUCKET = 200_000
+
+
 def bucket_of(key: Column, n_buckets: int) -> Column:
     """The store bucket of a stay key."""
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
+def bucket_count_for(rows: DataFrame, n_buckets: int | None = None) -> int:
+    """An explicit bucket count, or one sized from the row count (one aggregate)."""
+    if n_buckets:
+        return n_buckets
+    return max(1, -(-rows.count() // ROWS_PER_BUCKET))
+
+
+def stored_bucket_count(spark: SparkSession, path: str) -> int:
+    """The bucket count a store or report was written with."""
+    return int(spark.read.parquet(path).select("bucket_count").limit(1).first()[0])
+
+
 def _as_timestamp(value: str | None) -> Column:
     """A load-time bound; give a zone (for example '2025-07-01T00:00:00Z')."""
     return F.lit(value or OPEN_END).cast("timestamp")
@@ -77,6 +95,7 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
                         for m in VITAL_MEASURES})
           .withColumn("expired", keyword_flag(F.col("actualicumortality"), "expired")))
     return df.select(*FEATURE_COLUMNS, *SUM_COLUMNS, loaded_through.alias("loaded_through"),
+                     F.lit(n_buckets).alias("bucket_count"),
                      bucket_of(F.col(key), n_buckets).alias("bucket"))
 
 
@@ -90,12 +109,24 @@ def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
     rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    remove_folder(spark, staging)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a staging folder this module created (best effort)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    except Exception:
+        pass
 
 
 def build_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: DataFrame,
                 labs: DataFrame, vitals: DataFrame, loaded_through: str,
-                n_buckets: int = 64, key: str = KEY) -> DataFrame:
+                n_buckets: int | None = None, key: str = KEY) -> DataFrame:
     """Builds the store from events loaded before ``loaded_through`` and writes it."""
+    n_buckets = bucket_count_for(stays, n_buckets)
     base = stays.select(*STAY_COLUMNS).join(outcome_choice(outcomes, key), key, "left")
     rows = _store_rows(base, lab_state(labs, key), vital_state(vitals, key),
                        _as_timestamp(loaded_through), n_buckets, key)
@@ -109,13 +140,13 @@ def read_store_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals: DataFrame,
-                 since: str, until: str | None = None, n_buckets: int = 64,
-                 key: str = KEY) -> DataFrame:
+                 since: str, until: str | None = None, key: str = KEY) -> DataFrame:
     """Merges events loaded in ``[since, until)`` into the store and returns its features.
 
     Safe to run again, or after a stop part way through: buckets whose
     ``loaded_through`` already reaches ``until`` are left alone.
     """
+    n_buckets = stored_bucket_count(spark, path)
     end = _as_timestamp(until)
     in_window = (F.col("loadedat") >= _as_timestamp(since)) & (F.col("loadedat") < end)
     labs_delta = lab_state(new_labs.where(in_window), key)
@@ -140,17 +171,18 @@ def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals
 # ------------------------------------------------------------ prediction reports
 
 def build_report(spark: SparkSession, path: str, masked: DataFrame, labels: DataFrame,
-                 model: Callable[[str], str], n_buckets: int = 64,
+                 model: Callable[[str], str], n_buckets: int | None = None,
                  instruction: str = PREDICTION_INSTRUCTION, key: str = KEY) -> DataFrame:
-    """Predicts every stay of ``masked`` and writes the report, bucketed like the store."""
+    """Predicts every stay of ``masked`` and writes the report, bucketed by stay."""
+    n_buckets = bucket_count_for(masked, n_buckets)
     report = predict_and_score(prediction_prompts(masked, instruction, key), labels, model, key)
-    (report.withColumn("bucket", bucket_of(F.col(key), n_buckets))
+    (report.withColumns({"bucket_count": F.lit(n_buckets), "bucket": bucket_of(F.col(key), n_buckets)})
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
 def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: DataFrame,
-                 model: Callable[[str], str], replies_path: str, n_buckets: int = 64,
+                 model: Callable[[str], str], replies_path: str,
                  instruction: str = PREDICTION_INSTRUCTION, key: str = KEY) -> DataFrame:
     """Re-predicts only stays whose prompt changed and merges them into the stored report.
 
@@ -158,6 +190,7 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     a run resumed after a stop reuses those instead of calling the model
     again. Only report buckets holding a changed stay are rewritten.
     """
+    n_buckets = stored_bucket_count(spark, path)
     prompts = prediction_prompts(masked.select(*MASKED_COLUMNS), instruction, key)
     stored = spark.read.parquet(path)
     changed = prompts.join(stored.select(key, F.col("prompt").alias("__old")), key, "left") \
@@ -177,27 +210,27 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     keep = stored.join(touched, "bucket", "left_semi").join(replies.select(key), key, "left_anti")
     rows = (keep.select(*REPORT_COLUMNS)
             .unionByName(replies.select(*REPORT_COLUMNS))
-            .withColumn("bucket", bucket_of(F.col(key), n_buckets)))
+            .withColumns({"bucket_count": F.lit(n_buckets),
+                          "bucket": bucket_of(F.col(key), n_buckets)}))
     rewrite_buckets(spark, path, rows)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
 def merge_new_events_job(spark: SparkSession, source_dir: str, store_path: str, since: str,
-                         until: str | None = None, n_buckets: int = 64) -> DataFrame:
+                         until: str | None = None) -> DataFrame:
     """Merges the lab and vital rows loaded in ``[since, until)`` into a stored feature table."""
     src = read_sources(spark, source_dir, ("lab_results", "vital_signs"))
-    return merge_events(spark, store_path, src["lab_results"], src["vital_signs"], since, until,
-                        n_buckets)
+    return merge_events(spark, store_path, src["lab_results"], src["vital_signs"], since, until)
 
 
 def refresh_predictions_job(spark: SparkSession, source_dir: str, store_path: str,
                             report_path: str, replies_path: str, model: Callable[[str], str],
-                            since: str, until: str | None = None, n_buckets: int = 64) -> DataFrame:
+                            since: str, until: str | None = None) -> DataFrame:
     """Merges new events into the store, then re-predicts only stays whose prompt changed."""
-    features = merge_new_events_job(spark, source_dir, store_path, since, until, n_buckets)
+    features = merge_new_events_job(spark, source_dir, store_path, since, until)
     src = read_sources(spark, source_dir, ("stays", "stay_outcomes"))
     labels = stay_labels(src["stays"], src["stay_outcomes"])
-    return merge_report(spark, report_path, features, labels, model, replies_path, n_buckets)
+    return merge_report(spark, report_path, features, labels, model, replies_path)
 
 
 __all__ = ["bucket_of", "build_store", "read_store_features", "merge_events", "build_report",

@@ -27,7 +27,9 @@ from staykit.plans.features import outcome_choice
 from staykit.plans.upsert import (
     SUM_COLUMNS,
     _store_rows,
+    bucket_count_for,
     bucket_of,
+    stored_bucket_count,
     read_store_features,
     rewrite_buckets,
 )
@@ -73,13 +75,14 @@ def running_state(partials: DataFrame, key: str = KEY,
 
 
 def initialise_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: DataFrame,
-                     n_buckets: int = 64, key: str = KEY) -> None:
+                     n_buckets: int | None = None, key: str = KEY) -> None:
     """Writes one store row per stay with no events yet (skipped if the store exists)."""
     try:
         spark.read.parquet(path).limit(1).collect()
         return
     except Exception:
         pass
+    n_buckets = bucket_count_for(stays, n_buckets)
     base = stays.select(*STAY_COLUMNS).join(outcome_choice(outcomes, key), key, "left")
     empty_labs = base.select(key, F.lit(None).cast("long").alias("lab_count"),
                              *[F.lit(None).cast("boolean").alias(f"has_{k}") for k in CRITICAL_LABS]
@@ -92,7 +95,7 @@ def initialise_store(spark: SparkSession, path: str, stays: DataFrame, outcomes:
     rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
-def apply_totals(spark: SparkSession, path: str, totals: DataFrame, n_buckets: int = 64,
+def apply_totals(spark: SparkSession, path: str, totals: DataFrame, n_buckets: int,
                  key: str = KEY) -> None:
     """Replaces the event state of the stays in ``totals`` and rewrites their buckets."""
     stored = spark.read.parquet(path)
@@ -111,7 +114,8 @@ def apply_totals(spark: SparkSession, path: str, totals: DataFrame, n_buckets: i
 
 def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_stream: DataFrame,
                        stays: DataFrame, outcomes: DataFrame, store_path: str,
-                       checkpoint_path: str, n_buckets: int = 64, available_now: bool = True,
+                       checkpoint_path: str, n_buckets: int | None = None,
+                       available_now: bool = True,
                        key: str = KEY) -> StreamingQuery:
     """Starts the stream that keeps ``store_path`` current; returns the running query.
 
@@ -120,6 +124,7 @@ def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_strea
     resumes where it left off.
     """
     initialise_store(spark, store_path, stays, outcomes, n_buckets, key)
+    n_buckets = stored_bucket_count(spark, store_path)
     totals = running_state(event_partials(labs_stream, vitals_stream, key), key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +143,7 @@ def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_strea
 
 def stream_features(spark: SparkSession, labs_stream: DataFrame, vitals_stream: DataFrame,
                     stays: DataFrame, outcomes: DataFrame, store_path: str,
-                    checkpoint_path: str, n_buckets: int = 64) -> DataFrame:
+                    checkpoint_path: str, n_buckets: int | None = None) -> DataFrame:
     """Runs the stream over everything available, then returns the store's features."""
     query = run_feature_stream(spark, labs_stream, vitals_stream, stays, outcomes, store_path,
                                checkpoint_path, n_buckets)
