@@ -154,9 +154,28 @@ def filter_predicate(df: DataFrame, column: str, operator: str, value: Any) -> C
             ">=": c >= lit, "<=": c <= lit}[operator]
 
 
+# Lists longer than this are matched with a broadcast semi-join instead of an
+# IN predicate. The list is already on the driver, so its size is known.
+IN_LIST_JOIN_THRESHOLD = 1_000
+
+
 def filter_rows(df: DataFrame, column: str, operator: str, value: Any) -> DataFrame:
-    """Rows of ``df`` passing one typed filter request."""
-    return df.filter(filter_predicate(df, column, operator, value))
+    """Rows of ``df`` passing one typed filter request.
+
+    A long ``in`` list becomes a one-column table broadcast into a left-semi
+    join, which plans as a hash lookup rather than a long chain of equality tests.
+    """
+    predicate = filter_predicate(df, column, operator, value)
+    if operator == "in":
+        data_type = df.schema[column].dataType
+        elements = sorted(set(_in_elements(data_type, value)), key=repr)
+        if len(elements) > IN_LIST_JOIN_THRESHOLD:
+            spark = df.sparkSession
+            values = spark.createDataFrame([(v,) for v in elements],
+                                           T.StructType([T.StructField("__value", data_type)]))
+            return df.join(F.broadcast(values), F.col(column) == F.col("__value"),
+                           "left_semi")
+    return df.filter(predicate)
 
 
 def describe_table(df: DataFrame) -> DataFrame:

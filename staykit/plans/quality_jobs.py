@@ -13,8 +13,7 @@ from staykit.operators.quality import (
 )
 from staykit.operators.validation import quarantine
 from staykit.session import work_folder
-from staykit.sources.catalog import read_sources, source_path
-from staykit.sources.catalog import read_source
+from staykit.sources.catalog import read_source, read_sources, source_path
 from staykit.sources.schemas import FEATURE_SOURCES, SOURCE_SCHEMAS
 
 # Sources that name a stay, checked for ids missing from the stay table.
