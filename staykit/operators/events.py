@@ -63,17 +63,18 @@ def merge_lab_state(states: DataFrame, key: str = KEY,
 # ---------------------------------------------------------------- vital signs
 
 def vital_state(vitals: DataFrame, key: str = KEY,
-                measures: Sequence[str] = VITAL_MEASURES) -> DataFrame:
+                measures: Sequence[str] = VITAL_MEASURES, count_rows: bool = False) -> DataFrame:
     """Exact sum, value count and maximum of each measure per stay.
 
     Measures missing from the feed are skipped. Text measures count only when
-    they are plain decimal numbers; NaN and infinity never count.
+    they are plain decimal numbers; NaN and infinity never count. With
+    ``count_rows`` a ``readings`` column counts every row of the stay.
     """
     types = {f.name: f.dataType for f in vitals.schema.fields}
     present = [m for m in measures if m in types]
     values = vitals.select(F.col(key), *[measure_value(F.col(m), types[m]).alias(m)
                                          for m in present])
-    aggs: list[Column] = []
+    aggs: list[Column] = [F.count(F.lit(1)).alias("readings")] if count_rows else []
     for m in present:
         term = exact_term(F.col(m))
         aggs += [F.sum(term).cast(SUM_TYPE).alias(_sum_col(m)),
@@ -94,12 +95,14 @@ def merge_vital_state(states: DataFrame, key: str = KEY,
 
 
 def finish_vital_state(state: DataFrame, key: str = KEY,
-                       measures: Sequence[str] = VITAL_MEASURES) -> DataFrame:
+                       measures: Sequence[str] = VITAL_MEASURES,
+                       keep: Sequence[str] = ()) -> DataFrame:
     """Mean (rounded half up to 2 places) and maximum of each measure per stay.
 
     A measure absent from the state gives null columns of type double.
+    Columns named in ``keep`` are carried after the key.
     """
-    cols: list[Column] = [F.col(key)]
+    cols: list[Column] = [F.col(key), *[F.col(c) for c in keep]]
     for m in measures:
         if _sum_col(m) in state.columns:
             cols += [rounded_mean(F.col(_sum_col(m)), F.col(_n_col(m))).alias(f"{m}_mean"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.operators.dedup import one_row_per_key
-from staykit.operators.events import lab_state, vital_stats
+from staykit.operators.events import finish_vital_state, lab_state, vital_state, vital_stats
 from staykit.operators.filters import answer_requests, describe_table, filter_rows, head
 from staykit.plans.features import build_stay_features, features_for_cohort, masked_features
 from staykit.session import work_folder
@@ -94,6 +94,20 @@ def vital_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return vital_stats(read_source(spark, source_dir, "vital_signs"))
 
 
+def first_day_vitals(spark: SparkSession, source_dir: str, hours: int = 24) -> DataFrame:
+    """Per-stay vital statistics over the first ``hours`` after unit admission.
+
+    Readings with an observation offset in [0, hours * 60) minutes count, so
+    pre-admission and later readings are left out. ``readings`` counts every
+    such row; means and maxima follow the same rules as the stay features.
+    The offset filter is pushed into the scan.
+    """
+    vitals = read_source(spark, source_dir, "vital_signs")
+    window = vitals.where((F.col("observationoffset") >= 0)
+                          & (F.col("observationoffset") < hours * 60))
+    return finish_vital_state(vital_state(window, count_rows=True), keep=("readings",))
+
+
 def lab_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-stay lab row count and critical-test flags, for every stay in the feed."""
     return lab_state(read_source(spark, source_dir, "lab_results"))
@@ -227,6 +241,27 @@ SELECT patientunitstayid, actualicumortality, actualiculos FROM (
   FROM stay_outcomes) WHERE rn = 1
 """
 
+FIRST_DAY_VITALS_SQL = """
+WITH v AS (
+  SELECT patientunitstayid,
+         CASE WHEN isfinite(heartrate) THEN heartrate END AS hr,
+         CASE WHEN isfinite(systemicsystolic) THEN systemicsystolic END AS sys,
+         CAST(nullif(regexp_extract(temperature, '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*$', 1), '')
+              AS DOUBLE) AS temp
+  FROM vital_signs WHERE observationoffset >= 0 AND observationoffset < 1440)
+SELECT patientunitstayid, count(*) AS readings,
+  floor((sum(CAST(hr AS DECIMAL(28,6))) * 200 + count(hr)) / nullif(2 * count(hr), 0)) / 100.0
+    AS heartrate_mean,
+  max(hr) AS heartrate_max,
+  floor((sum(CAST(sys AS DECIMAL(28,6))) * 200 + count(sys)) / nullif(2 * count(sys), 0)) / 100.0
+    AS systemicsystolic_mean,
+  max(sys) AS systemicsystolic_max,
+  floor((sum(CAST(temp AS DECIMAL(28,6))) * 200 + count(temp)) / nullif(2 * count(temp), 0)) / 100.0
+    AS temperature_mean,
+  max(temp) AS temperature_max
+FROM v GROUP BY patientunitstayid
+"""
+
 LAB_SUMMARY_SQL = """
 SELECT patientunitstayid, count(*) AS lab_count,
        coalesce(bool_or(contains(lower(labname), 'wbc')), false) AS has_wbc,

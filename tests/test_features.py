@@ -26,6 +26,7 @@ CASES = [
     ("flag_prevalence", J.flag_prevalence, J.FLAG_PREVALENCE_SQL),
     ("feature_null_profile", J.feature_null_profile, J.FEATURE_NULL_PROFILE_SQL),
     ("stay_features_csv_export", J.stay_features_csv_export, J.STAY_FEATURES_SQL),
+    ("first_day_vitals", J.first_day_vitals, J.FIRST_DAY_VITALS_SQL),
 ]
 
 
