@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,6 +138,14 @@ def flag_rows(df: DataFrame, rules: Sequence[Rule], stay_keys: DataFrame | None,
     return df.withColumn("failed_rules", F.filter(names, lambda x: x.isNotNull())).drop("__known_stay")
 
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("rows_checked", T.LongType()),
+    T.StructField("violations", T.LongType()),
+])
+
+
 def quarantine(spark: SparkSession, sources: Mapping[str, DataFrame],
                file_schemas: Mapping[str, T.StructType], declared: Mapping[str, T.StructType],
                path: str, rules: Mapping[str, Sequence[Rule]] | None = None,
@@ -146,34 +154,29 @@ def quarantine(spark: SparkSession, sources: Mapping[str, DataFrame],
 
     ``sources`` are read with their declared schemas; ``file_schemas`` are
     the schemas the files actually carry, compared with ``declared``. Each
-    source takes one pass to write its quarantined rows and one aggregate
-    pass that counts every rule at once.
+    source is read once: the rule counts are observed metrics of the same
+    job that writes its quarantined rows, gathered in its final stage so each
+    task's counts are applied exactly once.
     """
     rules = dict(rules or source_rules())
     stay_keys = sources.get("stays")
-    summaries: list[DataFrame] = []
+    summary: list[tuple] = []
     for name, df in sources.items():
         flagged = flag_rows(df, rules.get(name, []), None if name == "stays" else stay_keys, key)
-        bad = flagged.where(F.size("failed_rules") > 0).select(
-            "failed_rules",
-            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
-        bad.write.mode("overwrite").parquet(f"{path}/source={name}")
         rule_names = [r.name for r in rules.get(name, [])]
         if name != "stays" and key in df.columns:
             rule_names.append("stay_unknown")
-        counts = flagged.agg(F.count(F.lit(1)).alias("rows_checked"), *[
+        observed = Observation(f"validation_{name}")
+        counted = flagged.observe(observed, F.count(F.lit(1)).alias("rows_checked"), *[
             F.count_if(F.array_contains("failed_rules", r)).alias(f"r{i}")
             for i, r in enumerate(rule_names)])
-        summaries.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("source"), F.lit(r).alias("rule"),
-                     F.col("rows_checked").alias("rows_checked"), F.col(f"r{i}").alias("violations"))
-            for i, r in enumerate(rule_names)]))))
-        drift = schema_findings(file_schemas[name], declared[name])
-        if drift:
-            summaries.append(spark.createDataFrame(
-                [(name, d, None, None) for d in drift],
-                "source string, rule string, rows_checked long, violations long"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        bad = counted.where(F.size("failed_rules") > 0).select(
+            "failed_rules",
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
+        bad.write.mode("overwrite").parquet(f"{path}/source={name}")
+        metrics = observed.get
+        summary += [(name, r, int(metrics["rows_checked"]), int(metrics[f"r{i}"]))
+                    for i, r in enumerate(rule_names)]
+        summary += [(name, d, None, None)
+                    for d in schema_findings(file_schemas[name], declared[name])]
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
