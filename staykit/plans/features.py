@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staykit.functions.text import keyword_flag
 from staykit.operators.dedup import one_row_per_key
@@ -142,3 +143,38 @@ def cohort_features(features: DataFrame, cohort_ids: DataFrame, key: str = KEY)
     when its measured size is small.
     """
     return features.join(cohort_ids.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+
+
+def feature_drift(before: DataFrame, after: DataFrame, key: str = KEY) -> DataFrame:
+    """Per column, how a rebuilt feature table differs from the one it replaces.
+
+    One row per column of ``after`` (other than the key), in table order:
+    row counts of both builds, null counts, means (numbers and booleans as
+    0/1; null for text), and ``changed``: stays present in both builds whose
+    value differs, nulls compared as values. Computed as one full outer join
+    on the stay key followed by a single aggregate.
+    """
+    cols = [c for c in after.columns if c != key]
+    types = {f.name: f.dataType for f in after.schema.fields}
+    b = before.select(key, F.lit(True).alias("__b"), *[F.col(c).alias(f"b{i}") for i, c in enumerate(cols)])
+    a = after.select(key, F.lit(True).alias("__a"), *[F.col(c).alias(f"a{i}") for i, c in enumerate(cols)])
+    both = b.join(a, key, "full")
+    in_b, in_a = F.col("__b").isNotNull(), F.col("__a").isNotNull()
+    aggs = [F.count_if(in_b).alias("rows_before"), F.count_if(in_a).alias("rows_after")]
+    for i, c in enumerate(cols):
+        numeric = isinstance(types[c], (T.NumericType, T.BooleanType))
+        aggs += [
+            F.count_if(in_b & F.col(f"b{i}").isNull()).alias(f"nb{i}"),
+            F.count_if(in_a & F.col(f"a{i}").isNull()).alias(f"na{i}"),
+            (F.avg(F.col(f"b{i}").cast("double")) if numeric else F.lit(None).cast("double")).alias(f"mb{i}"),
+            (F.avg(F.col(f"a{i}").cast("double")) if numeric else F.lit(None).cast("double")).alias(f"ma{i}"),
+            F.count_if(in_b & in_a & ~F.col(f"b{i}").eqNullSafe(F.col(f"a{i}"))).alias(f"ch{i}"),
+        ]
+    summary = both.agg(*aggs)
+    return summary.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).cast("long").alias("position"), F.lit(c).alias("column"),
+                 F.col("rows_before").alias("rows_before"), F.col("rows_after").alias("rows_after"),
+                 F.col(f"nb{i}").alias("nulls_before"), F.col(f"na{i}").alias("nulls_after"),
+                 F.col(f"mb{i}").alias("mean_before"), F.col(f"ma{i}").alias("mean_after"),
+                 F.col(f"ch{i}").alias("changed"))
+        for i, c in enumerate(cols)])))

@@ -62,3 +62,19 @@ def test_pre_process_runs_before_the_prompt(spark):
     step = ModelStep("out", "text", lambda prompt, mission, params: f"<{prompt}>",
                      instruction="Do it.", pre_process=lambda t: t.strip().upper())
     assert run_step(df, step).first()["out"] == "<Do it.\n\nA NOTE>"
+
+
+def test_feature_drift_matches_brute_force(spark):
+    from staykit.plans.features import feature_drift
+    # Made-up builds for the test: stay 3 only before, stay 4 only after.
+    before = spark.createDataFrame([(1, 10.0, "a", True), (2, None, "b", False), (3, 5.0, None, None)],
+                                   "patientunitstayid long, x double, s string, f boolean")
+    after = spark.createDataFrame([(1, 10.0, "a", False), (2, 7.0, "b", False), (4, 1.0, "c", True)],
+                                  "patientunitstayid long, x double, s string, f boolean")
+    rows = {r["column"]: r for r in feature_drift(before, after).collect()}
+    assert [rows[c]["position"] for c in ("x", "s", "f")] == [1, 2, 3]
+    x, s, f = rows["x"], rows["s"], rows["f"]
+    assert (x.rows_before, x.rows_after, x.nulls_before, x.nulls_after) == (3, 3, 1, 0)
+    assert (x.mean_before, x.mean_after, x.changed) == (7.5, 6.0, 1)
+    assert (s.nulls_before, s.mean_before, s.changed) == (1, None, 0)
+    assert (f.nulls_before, f.mean_after, f.changed) == (1, 1 / 3, 1)
