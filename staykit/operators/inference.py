@@ -61,12 +61,17 @@ def compose_prompt(instruction: str | None, text: str) -> str:
 
 
 def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None = "error",
-              min_partitions: int | None = None) -> DataFrame:
+              min_partitions: int | None = None, chunk_rows: int | None = None) -> DataFrame:
     """Adds one output column per step (named after the step), plus ``error_col``.
 
     ``min_partitions`` spreads rows over at least that many tasks first (a
     round-robin shuffle), since the task count caps concurrent model calls.
+    Results leave the Python worker in chunks of ``chunk_rows`` rows (by
+    default 16 when a step returns bytes, such as images or audio, else
+    512), so a worker holds at most one chunk of outputs at a time.
     """
+    if chunk_rows is None:
+        chunk_rows = 16 if any(s.output == "binary" for s in steps) else 512
     names = set(df.columns)
     for s in steps:
         if s.input_col not in names:
@@ -85,8 +90,11 @@ def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None =
 
     def apply(batches):
         # Self-contained so it pickles by value: nothing here imports this package.
+        import pandas as pd
+
         models = [setup() if setup else model for _, _, model, setup, *_ in specs]
-        for pdf in batches:
+
+        def answer(pdf):
             columns = {c: list(pdf[c]) for c in pdf.columns}
             n = len(pdf)
             errors = [None] * n
@@ -109,13 +117,16 @@ def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None =
                 columns[name] = outputs
             if error_col:
                 columns[error_col] = errors
-            import pandas as pd
-            yield pd.DataFrame(columns, columns=list(columns))
+            return pd.DataFrame(columns, columns=list(columns))
+
+        for batch in batches:
+            for start in range(0, len(batch), chunk_rows):
+                yield answer(batch.iloc[start:start + chunk_rows])
 
     return df.mapInPandas(apply, schema)
 
 
 def run_step(df: DataFrame, step: ModelStep, error_col: str | None = None,
-             min_partitions: int | None = None) -> DataFrame:
+             min_partitions: int | None = None, chunk_rows: int | None = None) -> DataFrame:
     """A single step (see :func:`run_steps`)."""
-    return run_steps(df, [step], error_col, min_partitions)
+    return run_steps(df, [step], error_col, min_partitions, chunk_rows)

@@ -82,3 +82,13 @@ def test_step_validation(spark, notes):
         run_steps(notes, [ModelStep("x", "missing", lambda p, m, q: p)])
     with pytest.raises(ValueError):
         run_steps(notes, [ModelStep("notetext", "notetext", lambda p, m, q: p)])
+
+
+def test_outputs_leave_the_worker_in_small_chunks(spark):
+    calls = spark.sparkContext.accumulator(0)
+    df = spark.range(0, 100).selectExpr("id", "cast(id as string) as text").coalesce(1)
+    out = run_steps(df, [ModelStep("img", "text", digest_bytes(calls), output="binary")],
+                    chunk_rows=7)
+    rows = out.collect()
+    assert len(rows) == 100 and calls.value == 100
+    assert sorted(r["id"] for r in rows) == list(range(100))
