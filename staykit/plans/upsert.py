@@ -82,12 +82,16 @@ def _as_timestamp(value: str | None) -> Column:
 
 
 def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_through: Column,
-                n_buckets: int, key: str) -> DataFrame:
+                n_buckets: int, key: str, changes_through: Column | None = None) -> DataFrame:
     """Store rows: entity and outcome columns (``base``) with merged event state.
 
     Lab state is its own feature columns (count and flags); vital state adds
     the exact sums and counts behind each mean. Maxima are feature columns.
+    ``changes_through`` is the last streamed change batch folded into the row
+    (-1 for none).
     """
+    if changes_through is None:
+        changes_through = F.lit(-1)
     df = (base.join(labs, key, "left")
           .withColumns({f"has_{k}": F.coalesce(F.col(f"has_{k}"), F.lit(False)) for k in CRITICAL_LABS})
           .join(vitals, key, "left")
@@ -95,6 +99,7 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
                         for m in VITAL_MEASURES})
           .withColumn("expired", keyword_flag(F.col("actualicumortality"), "expired")))
     return df.select(*FEATURE_COLUMNS, *SUM_COLUMNS, loaded_through.alias("loaded_through"),
+                     changes_through.cast("long").alias("changes_through"),
                      F.lit(n_buckets).alias("bucket_count"),
                      bucket_of(F.col(key), n_buckets).alias("bucket"))
 

@@ -7,9 +7,16 @@ late, by any delay, still count. The state holds one small row per stay
 (bounded by the stay table), kept in the state store.
 
 In update mode each micro-batch yields the *current totals* of the stays it
-changed. ``foreachBatch`` rewrites just the store buckets holding those
-stays, replacing their rows; replaying a batch after a failure writes the
-same totals again, so nothing is counted twice.
+changed. ``foreachBatch`` writes just those rows to the store's change log
+(``_changes/batch_id=N``), so a batch costs in proportion to the stays it
+changed, not to the store; replaying a batch after a failure rewrites the
+same folder with the same totals, so nothing is counted twice.
+
+Readers take, for each stay, its latest change newer than the row's
+``changes_through`` watermark (totals are cumulative, so the latest change
+is the whole state). Compaction folds pending changes into the touched
+store buckets once and raises their watermark; it is idempotent and
+deletes nothing, since later reads skip change batches below the watermark.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staykit.functions.numeric import exact_term, measure_value
 from staykit.functions.text import contains_keyword
+from staykit.operators.dedup import latest_per_group
 from staykit.operators.events import SUM_TYPE
 from staykit.plans.features import outcome_choice
 from staykit.plans.upsert import (
@@ -33,7 +41,7 @@ from staykit.plans.upsert import (
     read_store_features,
     rewrite_buckets,
 )
-from staykit.sources.schemas import CRITICAL_LABS, KEY, STAY_COLUMNS, VITAL_MEASURES
+from staykit.sources.schemas import CRITICAL_LABS, FEATURE_COLUMNS, KEY, STAY_COLUMNS, VITAL_MEASURES
 
 _EMPTY = "1970-01-01T00:00:00Z"
 
@@ -95,21 +103,80 @@ def initialise_store(spark: SparkSession, path: str, stays: DataFrame, outcomes:
     rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
-def apply_totals(spark: SparkSession, path: str, totals: DataFrame, n_buckets: int,
-                 key: str = KEY) -> None:
-    """Replaces the event state of the stays in ``totals`` and rewrites their buckets."""
-    stored = spark.read.parquet(path)
-    touched = totals.select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct()
-    old = stored.join(touched, "bucket", "left_semi")
-    lab_cols = ["lab_count", *[f"has_{k}" for k in CRITICAL_LABS]]
-    vital_cols = [*SUM_COLUMNS, *[f"{m}_max" for m in VITAL_MEASURES]]
-    updated = totals.select(key, *lab_cols, *vital_cols)
-    kept = old.join(updated.select(key), key, "left_anti")
-    labs = kept.select(key, *lab_cols).unionByName(updated.select(key, *lab_cols))
-    vitals = kept.select(key, *vital_cols).unionByName(updated.select(key, *vital_cols))
-    base = old.select(*STAY_COLUMNS, "actualicumortality", "actualiculos")
-    rows = _store_rows(base, labs, vitals, F.lit(_EMPTY).cast("timestamp"), n_buckets, key)
-    rewrite_buckets(spark, path, rows)
+LAB_COLUMNS = ("lab_count", *[f"has_{k}" for k in CRITICAL_LABS])
+VITAL_COLUMNS = (*SUM_COLUMNS, *[f"{m}_max" for m in VITAL_MEASURES])
+
+
+def changes_path(store_path: str) -> str:
+    """Where a store's streamed changes live (hidden from reads of the store itself)."""
+    return f"{store_path}/_changes"
+
+
+def write_changes(totals: DataFrame, store_path: str, batch_id: int, key: str = KEY) -> None:
+    """Writes one micro-batch's updated totals as change batch ``batch_id``."""
+    (totals.select(key, *LAB_COLUMNS, *VITAL_COLUMNS).write.mode("overwrite")
+     .parquet(f"{changes_path(store_path)}/batch_id={batch_id}"))
+
+
+def pending_changes(spark: SparkSession, store_path: str, stored: DataFrame,
+                    key: str = KEY) -> DataFrame | None:
+    """Per stay, its latest change newer than the row's watermark (None without a log).
+
+    Change batches at or below the lowest watermark are pruned by partition.
+    """
+    try:
+        changes = spark.read.parquet(changes_path(store_path))
+    except Exception:
+        return None
+    floor = stored.agg(F.min("changes_through")).first()[0]
+    recent = changes.where(F.col("batch_id") > F.lit(-1 if floor is None else floor))
+    latest = latest_per_group(recent, [key], ["batch_id"])
+    return (latest.join(stored.select(key, "changes_through"), key)
+            .where(F.col("batch_id") > F.col("changes_through")).drop("changes_through"))
+
+
+def _with_changes(stored: DataFrame, latest: DataFrame, n_buckets: int, key: str,
+                  changes_through: Column | None) -> DataFrame:
+    """Store rows of the changed stays, rebuilt from their latest totals."""
+    base = stored.join(latest.select(key), key, "left_semi").select(
+        *STAY_COLUMNS, "actualicumortality", "actualiculos")
+    return _store_rows(base, latest.select(key, *LAB_COLUMNS), latest.select(key, *VITAL_COLUMNS),
+                       F.lit(_EMPTY).cast("timestamp"), n_buckets, key, changes_through)
+
+
+def current_features(spark: SparkSession, store_path: str, key: str = KEY) -> DataFrame:
+    """The store's feature table with all streamed changes applied (no rewrite)."""
+    stored = spark.read.parquet(store_path)
+    latest = pending_changes(spark, store_path, stored, key)
+    if latest is None:
+        return stored.select(*FEATURE_COLUMNS)
+    changed = _with_changes(stored, latest, stored_bucket_count(spark, store_path), key, None)
+    unchanged = stored.join(latest.select(key), key, "left_anti")
+    return unchanged.select(*FEATURE_COLUMNS).unionByName(changed.select(*FEATURE_COLUMNS))
+
+
+def compact_changes(spark: SparkSession, store_path: str, key: str = KEY) -> None:
+    """Folds pending changes into the store, rewriting only the buckets they touch."""
+    stored = spark.read.parquet(store_path)
+    latest = pending_changes(spark, store_path, stored, key)
+    if latest is None:
+        return
+    latest = latest.persist()
+    try:
+        top = latest.agg(F.max("batch_id")).first()[0]
+        if top is None:
+            return
+        n_buckets = stored_bucket_count(spark, store_path)
+        touched = latest.select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct()
+        old = stored.join(touched, "bucket", "left_semi")
+        kept = old.join(latest.select(key), key, "left_anti").drop("bucket")
+        changed = _with_changes(old, latest, n_buckets, key, F.lit(top))
+        rows = (kept.withColumn("changes_through", F.lit(top).cast("long"))
+                .withColumn("bucket", bucket_of(F.col(key), n_buckets))
+                .select(*changed.columns).unionByName(changed))
+        rewrite_buckets(spark, store_path, rows)
+    finally:
+        latest.unpersist()
 
 
 def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_stream: DataFrame,
@@ -124,16 +191,10 @@ def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_strea
     resumes where it left off.
     """
     initialise_store(spark, store_path, stays, outcomes, n_buckets, key)
-    n_buckets = stored_bucket_count(spark, store_path)
     totals = running_state(event_partials(labs_stream, vitals_stream, key), key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice below; keep it so the stateful plan runs once.
-        batch.persist()
-        try:
-            apply_totals(batch.sparkSession, store_path, batch, n_buckets, key)
-        finally:
-            batch.unpersist()
+        write_changes(batch, store_path, batch_id, key)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))
@@ -144,8 +205,9 @@ def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_strea
 def stream_features(spark: SparkSession, labs_stream: DataFrame, vitals_stream: DataFrame,
                     stays: DataFrame, outcomes: DataFrame, store_path: str,
                     checkpoint_path: str, n_buckets: int | None = None) -> DataFrame:
-    """Runs the stream over everything available, then returns the store's features."""
+    """Runs the stream over everything available, compacts, and returns the store's features."""
     query = run_feature_stream(spark, labs_stream, vitals_stream, stays, outcomes, store_path,
                                checkpoint_path, n_buckets)
     query.awaitTermination()
+    compact_changes(spark, store_path)
     return read_store_features(spark, store_path)
