@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,9 +154,10 @@ def quarantine(spark: SparkSession, sources: Mapping[str, DataFrame],
 
     ``sources`` are read with their declared schemas; ``file_schemas`` are
     the schemas the files actually carry, compared with ``declared``. Each
-    source is read once: the rule counts are observed metrics of the same
-    job that writes its quarantined rows, gathered in its final stage so each
-    task's counts are applied exactly once.
+    source's rows are read once, to write its quarantined rows; the rows
+    checked are a column-free count (answered from Parquet footers) and the
+    rule counts are aggregated from the quarantined rows alone, so only one
+    small row per rule reaches the driver.
     """
     rules = dict(rules or source_rules())
     stay_keys = sources.get("stays")
@@ -166,17 +167,15 @@ def quarantine(spark: SparkSession, sources: Mapping[str, DataFrame],
         rule_names = [r.name for r in rules.get(name, [])]
         if name != "stays" and key in df.columns:
             rule_names.append("stay_unknown")
-        observed = Observation(f"validation_{name}")
-        counted = flagged.observe(observed, F.count(F.lit(1)).alias("rows_checked"), *[
-            F.count_if(F.array_contains("failed_rules", r)).alias(f"r{i}")
-            for i, r in enumerate(rule_names)])
-        bad = counted.where(F.size("failed_rules") > 0).select(
+        bad = flagged.where(F.size("failed_rules") > 0).select(
             "failed_rules",
             F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
         bad.write.mode("overwrite").parquet(f"{path}/source={name}")
-        metrics = observed.get
-        summary += [(name, r, int(metrics["rows_checked"]), int(metrics[f"r{i}"]))
-                    for i, r in enumerate(rule_names)]
+        checked = df.count()
+        broken = dict(spark.read.parquet(f"{path}/source={name}")
+                      .select(F.explode("failed_rules").alias("rule"))
+                      .groupBy("rule").count().collect())
+        summary += [(name, r, checked, int(broken.get(r, 0))) for r in rule_names]
         summary += [(name, d, None, None)
                     for d in schema_findings(file_schemas[name], declared[name])]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -78,3 +78,8 @@ def test_baseline_quality_and_repeatability(spark):
                 .where(F.col("patientunitstayid") % 2 == 0))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held_out)
     assert auc >= 0.60
+
+
+def test_validation_then_baseline_in_one_session(spark, small_dir):
+    Q.source_validation(spark, small_dir).collect()
+    assert baseline.mortality_baseline(spark, small_dir).count() == 150
