@@ -154,16 +154,19 @@ def filter_predicate(df: DataFrame, column: str, operator: str, value: Any) -> C
             ">=": c >= lit, "<=": c <= lit}[operator]
 
 
-# Lists longer than this are matched with a broadcast semi-join instead of an
-# IN predicate. The list is already on the driver, so its size is known.
+# Lists longer than this are matched with a semi-join instead of an IN
+# predicate. The list is already on the driver, so its size is known; up to
+# IN_LIST_BROADCAST_LIMIT values it is broadcast, beyond that it is shuffled.
 IN_LIST_JOIN_THRESHOLD = 1_000
+IN_LIST_BROADCAST_LIMIT = 2_000_000
 
 
 def filter_rows(df: DataFrame, column: str, operator: str, value: Any) -> DataFrame:
     """Rows of ``df`` passing one typed filter request.
 
-    A long ``in`` list becomes a one-column table broadcast into a left-semi
-    join, which plans as a hash lookup rather than a long chain of equality tests.
+    A long ``in`` list becomes a one-column table joined left-semi (broadcast
+    while its size is within bound), which plans as a hash lookup rather than
+    a long chain of equality tests.
     """
     predicate = filter_predicate(df, column, operator, value)
     if operator == "in":
@@ -173,8 +176,9 @@ def filter_rows(df: DataFrame, column: str, operator: str, value: Any) -> DataFr
             spark = df.sparkSession
             values = spark.createDataFrame([(v,) for v in elements],
                                            T.StructType([T.StructField("__value", data_type)]))
-            return df.join(F.broadcast(values), F.col(column) == F.col("__value"),
-                           "left_semi")
+            if len(elements) <= IN_LIST_BROADCAST_LIMIT:
+                values = F.broadcast(values)
+            return df.join(values, F.col(column) == F.col("__value"), "left_semi")
     return df.filter(predicate)
 
 
