@@ -1,4 +1,4 @@
-"""A plain-Python restatement of the reply rules, used as a brute-force reference."""
+"""A plain-Python restatement of the reply rules, used as a brute-force check."""
 
 from __future__ import annotations
 

@@ -79,7 +79,7 @@ def test_filter_errors(tiny, column, op, value, code):
     assert e.value.code == code
 
 
-def _reference_answer(rows, column, op, raw):
+def _plain_answer(rows, column, op, raw):
     """Plain-Python statement of the request rules over feature rows (dicts)."""
     value = json.loads(raw)
     types = {f.name: f.dataType.simpleString() for f in STAY_FEATURES_SCHEMA.fields}
@@ -140,7 +140,7 @@ def _reference_answer(rows, column, op, raw):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_stored_requests_match_reference(spark, request, which):
+def test_stored_requests_match_plain_python(spark, request, which):
     source_dir = request.getfixturevalue(which)
     con = duck(source_dir)
     cur = con.execute(J.STAY_FEATURES_SQL)
@@ -151,7 +151,7 @@ def test_stored_requests_match_reference(spark, request, which):
         got.setdefault(rid, []).append((sid, err))
     for rid, column, op, raw in con.execute(
             "SELECT requestid, columnname, operator, value FROM filter_requests").fetchall():
-        want = _reference_answer(rows, column, op, raw)
+        want = _plain_answer(rows, column, op, raw)
         if isinstance(want, str):
             assert got[rid] == [(None, want)], (rid, column, op, raw)
         elif not want:

@@ -1,4 +1,4 @@
-"""Reply parsing, labels and model summaries, against Python and DuckDB references."""
+"""Reply parsing, labels and model summaries, against plain-Python and DuckDB restatements."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from rowcheck import assert_same_rows, duck
-from reference_replies import parse
+from reply_rules import parse
 from staykit.operators.scoring import parse_replies
 from staykit.plans import scoring_jobs as S
 
@@ -45,7 +45,7 @@ def test_reply_cases(spark):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_parsing_matches_python_reference(spark, request, which):
+def test_parsing_matches_plain_python(spark, request, which):
     source_dir = request.getfixturevalue(which)
     rows = duck(source_dir).execute("SELECT replyid, reply FROM prediction_replies").fetchall()
     want = {rid: parse(reply) for rid, reply in rows}
