@@ -50,15 +50,17 @@ def exact_term(value: Column) -> Column:
 def rounded_mean(total: Column, n: Column, places: int = 2) -> Column:
     """Mean of ``n`` values whose exact decimal sum is ``total``, rounded half up.
 
-    Uses floor((2*S*10^p + n) / (2n)) / 10^p with exact decimal arithmetic, so
-    the result does not depend on the order in which partitions were summed.
-    Null when ``n`` is 0 or null.
+    Halves round away from zero, as Spark's ``round`` does. The magnitude is
+    rounded with exact decimal arithmetic, floor((2*|S|*10^p + n) / (2n)), and
+    the sign put back, so the result does not depend on the order in which
+    partitions were summed. Null when ``n`` is 0 or null.
     """
     scale = 10 ** places
-    num = total * F.lit(2 * scale) + n
+    num = F.abs(total) * F.lit(2 * scale) + n
     den = n * F.lit(2)
     whole = ((num - F.pmod(num, den)) / den).cast("long")
-    return F.when(n > 0, whole.cast("double") / F.lit(float(scale)))
+    signed = F.when(total < 0, -whole).otherwise(whole)
+    return F.when(n > 0, signed.cast("double") / F.lit(float(scale)))
 
 
 def plain_decimal_text(c: Column) -> Column:

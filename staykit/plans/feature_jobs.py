@@ -250,13 +250,13 @@ WITH v AS (
               AS DOUBLE) AS temp
   FROM vital_signs WHERE observationoffset >= 0 AND observationoffset < 1440)
 SELECT patientunitstayid, count(*) AS readings,
-  floor((sum(CAST(hr AS DECIMAL(28,6))) * 200 + count(hr)) / nullif(2 * count(hr), 0)) / 100.0
+  sign(sum(CAST(hr AS DECIMAL(28,6)))) * floor((abs(sum(CAST(hr AS DECIMAL(28,6)))) * 200 + count(hr)) / nullif(2 * count(hr), 0)) / 100.0
     AS heartrate_mean,
   max(hr) AS heartrate_max,
-  floor((sum(CAST(sys AS DECIMAL(28,6))) * 200 + count(sys)) / nullif(2 * count(sys), 0)) / 100.0
+  sign(sum(CAST(sys AS DECIMAL(28,6)))) * floor((abs(sum(CAST(sys AS DECIMAL(28,6)))) * 200 + count(sys)) / nullif(2 * count(sys), 0)) / 100.0
     AS systemicsystolic_mean,
   max(sys) AS systemicsystolic_max,
-  floor((sum(CAST(temp AS DECIMAL(28,6))) * 200 + count(temp)) / nullif(2 * count(temp), 0)) / 100.0
+  sign(sum(CAST(temp AS DECIMAL(28,6)))) * floor((abs(sum(CAST(temp AS DECIMAL(28,6)))) * 200 + count(temp)) / nullif(2 * count(temp), 0)) / 100.0
     AS temperature_mean,
   max(temp) AS temperature_max
 FROM v GROUP BY patientunitstayid
@@ -281,13 +281,13 @@ WITH v AS (
               AS DOUBLE) AS temp
   FROM vital_signs)
 SELECT patientunitstayid,
-  floor((sum(CAST(hr AS DECIMAL(28,6))) * 200 + count(hr)) / nullif(2 * count(hr), 0)) / 100.0
+  sign(sum(CAST(hr AS DECIMAL(28,6)))) * floor((abs(sum(CAST(hr AS DECIMAL(28,6)))) * 200 + count(hr)) / nullif(2 * count(hr), 0)) / 100.0
     AS heartrate_mean,
   max(hr) AS heartrate_max,
-  floor((sum(CAST(sys AS DECIMAL(28,6))) * 200 + count(sys)) / nullif(2 * count(sys), 0)) / 100.0
+  sign(sum(CAST(sys AS DECIMAL(28,6)))) * floor((abs(sum(CAST(sys AS DECIMAL(28,6)))) * 200 + count(sys)) / nullif(2 * count(sys), 0)) / 100.0
     AS systemicsystolic_mean,
   max(sys) AS systemicsystolic_max,
-  floor((sum(CAST(temp AS DECIMAL(28,6))) * 200 + count(temp)) / nullif(2 * count(temp), 0)) / 100.0
+  sign(sum(CAST(temp AS DECIMAL(28,6)))) * floor((abs(sum(CAST(temp AS DECIMAL(28,6)))) * 200 + count(temp)) / nullif(2 * count(temp), 0)) / 100.0
     AS temperature_mean,
   max(temp) AS temperature_max
 FROM v GROUP BY patientunitstayid
