@@ -40,11 +40,14 @@ def test_results_survive_repartitioning(spark, odd_dir):
 
 def test_long_in_list_uses_a_semi_join(spark, small_dir):
     feats = J.feature_table(spark, small_dir).cache()
-    ids = [r[0] for r in feats.select("patientunitstayid").collect()]
-    values = ids[::2] + list(range(1, IN_LIST_JOIN_THRESHOLD + 10))
-    long = filter_rows(feats, "patientunitstayid", "in", values)
-    assert "LeftSemi" in _plan(long)
-    assert sorted(r[0] for r in long.select("patientunitstayid").collect()) == sorted(ids[::2])
+    try:
+        ids = [r[0] for r in feats.select("patientunitstayid").collect()]
+        values = ids[::2] + list(range(1, IN_LIST_JOIN_THRESHOLD + 10))
+        long = filter_rows(feats, "patientunitstayid", "in", values)
+        assert "LeftSemi" in _plan(long)
+        assert sorted(r[0] for r in long.select("patientunitstayid").collect()) == sorted(ids[::2])
+    finally:
+        feats.unpersist()  # a cached table would stand in for later plans of the same query
 
 
 def test_render_template_keeps_braces_and_nulls(spark):
@@ -78,3 +81,19 @@ def test_feature_drift_matches_brute_force(spark):
     assert (x.mean_before, x.mean_after, x.changed) == (7.5, 6.0, 1)
     assert (s.nulls_before, s.mean_before, s.changed) == (1, None, 0)
     assert (f.nulls_before, f.mean_after, f.changed) == (1, 1 / 3, 1)
+
+
+def test_stay_lookup_filter_reaches_every_scan(spark, small_dir):
+    plan = _plan(J.stay_lookup(spark, small_dir, stay_id=100000001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 4  # stays, outcomes, labs, vitals; severity is pruned
+    for line in scans:
+        assert "EqualTo(patientunitstayid,100000001)" in line, line
+
+
+def test_small_cohort_is_joined_into_the_feeds_before_aggregation(spark, small_dir):
+    from staykit.plans.features import features_for_cohort
+    src = J.load_feature_sources(spark, small_dir)
+    cohort = spark.read.parquet(f"{small_dir}/prediction_replies.parquet")
+    plan = _plan(features_for_cohort(**src, cohort_ids=cohort))
+    assert plan.count("LeftSemi") >= 4  # stays, outcomes, labs and vitals each filtered by the cohort
