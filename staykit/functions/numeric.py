@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 # digits and an optional fraction. '37,2', 'n/a', 'NaN' and '' are not numbers.
 PLAIN_DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 
-# Each value enters an exact mean as a six-place decimal; sums widen to 38 digits.
-TERM_TYPE = T.DecimalType(28, 6)
+# Each value enters an exact mean as a six-place decimal of up to 38 digits.
+TERM_TYPE = T.DecimalType(38, 6)
+# From this sum on, cents are beyond a double's precision and the mean is a plain quotient.
+EXACT_LIMIT = 1e15
 
 
 def finite_or_null(c: Column) -> Column:
@@ -53,14 +55,17 @@ def rounded_mean(total: Column, n: Column, places: int = 2) -> Column:
     Halves round away from zero, as Spark's ``round`` does. The magnitude is
     rounded with exact decimal arithmetic, floor((2*|S|*10^p + n) / (2n)), and
     the sign put back, so the result does not depend on the order in which
-    partitions were summed. Null when ``n`` is 0 or null.
+    partitions were summed. Sums from ``EXACT_LIMIT`` on are divided as doubles.
+    Null when ``n`` is 0 or null.
     """
     scale = 10 ** places
     num = F.abs(total) * F.lit(2 * scale) + n
     den = n * F.lit(2)
     whole = ((num - F.pmod(num, den)) / den).cast("long")
     signed = F.when(total < 0, -whole).otherwise(whole)
-    return F.when(n > 0, signed.cast("double") / F.lit(float(scale)))
+    large = F.abs(total.cast("double")) >= F.lit(EXACT_LIMIT)
+    return F.when((n > 0) & large, F.round(total.cast("double") / n, places)).when(
+        n > 0, signed.cast("double") / F.lit(float(scale)))
 
 
 def plain_decimal_text(c: Column) -> Column:

@@ -37,6 +37,8 @@ from pyspark.sql import types as T
 COMPARISONS = ("==", "!=", ">", "<", ">=", "<=")
 OPERATORS = COMPARISONS + ("contains", "in")
 
+LARGEST_INTEGER = 2 ** 63 - 1
+
 _SIGNED_DIGITS = re.compile(r"[+-]?\d+")
 
 
@@ -95,13 +97,16 @@ def _in_elements(data_type: T.DataType, values: Sequence[Any]) -> list[Any]:
         if _is_integer_type(data_type):
             if isinstance(v, bool):
                 continue
-            if isinstance(v, int):
+            if isinstance(v, float) and math.isfinite(v) and v == int(v):
+                v = int(v)
+            if isinstance(v, int) and abs(v) <= LARGEST_INTEGER:
                 out.append(v)
-            elif isinstance(v, float) and math.isfinite(v) and v == int(v):
-                out.append(int(v))
         elif _is_float_type(data_type):
             if isinstance(v, (int, float)) and not isinstance(v, bool):
-                out.append(float(v))
+                try:
+                    out.append(float(v))
+                except OverflowError:  # beyond every double, so equal to none
+                    continue
         elif isinstance(data_type, T.BooleanType):
             if isinstance(v, bool):
                 out.append(v)
@@ -149,37 +154,17 @@ def filter_predicate(df: DataFrame, column: str, operator: str, value: Any) -> C
     if operator == "in":
         elements = _in_elements(data_type, value)
         return c.isin(elements) if elements else F.lit(False)
+    if _is_integer_type(data_type) and abs(value) > LARGEST_INTEGER:
+        # Every cell is on the same side of such a number.
+        return c.isNotNull() & F.lit(operator == "!=" or operator[0] == ("<" if value > 0 else ">"))
     lit = F.lit(value)
     return {"==": c == lit, "!=": c != lit, ">": c > lit, "<": c < lit,
             ">=": c >= lit, "<=": c <= lit}[operator]
 
 
-# Lists longer than this are matched with a semi-join instead of an IN
-# predicate. The list is already on the driver, so its size is known; up to
-# IN_LIST_BROADCAST_LIMIT values it is broadcast, beyond that it is shuffled.
-IN_LIST_JOIN_THRESHOLD = 1_000
-IN_LIST_BROADCAST_LIMIT = 2_000_000
-
-
 def filter_rows(df: DataFrame, column: str, operator: str, value: Any) -> DataFrame:
-    """Rows of ``df`` passing one typed filter request.
-
-    A long ``in`` list becomes a one-column table joined left-semi (broadcast
-    while its size is within bound), which plans as a hash lookup rather than
-    a long chain of equality tests.
-    """
-    predicate = filter_predicate(df, column, operator, value)
-    if operator == "in":
-        data_type = df.schema[column].dataType
-        elements = sorted(set(_in_elements(data_type, value)), key=repr)
-        if len(elements) > IN_LIST_JOIN_THRESHOLD:
-            spark = df.sparkSession
-            values = spark.createDataFrame([(v,) for v in elements],
-                                           T.StructType([T.StructField("__value", data_type)]))
-            if len(elements) <= IN_LIST_BROADCAST_LIMIT:
-                values = F.broadcast(values)
-            return df.join(values, F.col(column) == F.col("__value"), "left_semi")
-    return df.filter(predicate)
+    """Rows of ``df`` passing one typed filter request."""
+    return df.filter(filter_predicate(df, column, operator, value))
 
 
 def describe_table(df: DataFrame) -> DataFrame:

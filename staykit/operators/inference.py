@@ -64,8 +64,8 @@ def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None =
               min_partitions: int | None = None, chunk_rows: int | None = None) -> DataFrame:
     """Adds one output column per step (named after the step), plus ``error_col``.
 
-    ``min_partitions`` spreads rows over at least that many tasks first (a
-    round-robin shuffle), since the task count caps concurrent model calls.
+    Rows are first spread over ``min_partitions`` tasks, by default as many as
+    the cluster runs at once, since the task count caps concurrent model calls.
     Results leave the Python worker in chunks of ``chunk_rows`` rows (by
     default 16 when a step returns bytes, such as images or audio, else
     512), so a worker holds at most one chunk of outputs at a time.
@@ -79,8 +79,7 @@ def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None =
         if s.name in df.columns:
             raise ValueError(f"step {s.name!r} would overwrite an input column")
         names.add(s.name)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
+    df = df.repartition(min_partitions or df.sparkSession.sparkContext.defaultParallelism)
     out_fields = [T.StructField(s.name, s.spark_type) for s in steps]
     if error_col:
         out_fields.append(T.StructField(error_col, T.StringType()))

@@ -10,11 +10,10 @@ the row's bucket.
 Merging a window of newly loaded events ``[since, until)``:
 
 1. summarise the new rows per stay (one aggregate per feed, map-side combined);
-2. pick the touched buckets whose ``loaded_through`` is before ``until``
-   (buckets already merged by an earlier, interrupted run are skipped, so no
-   row is counted twice);
-3. add the new state to the stored state of those buckets, refinish the
-   features and stage the rewritten buckets in the checkpoint folder;
+2. leave out rows loaded before their bucket's ``loaded_through``, which an
+   earlier run has merged, so no row is counted twice;
+3. add the new state to the stored state of the touched buckets, refinish the
+   features and stage the rewritten buckets beside the store;
 4. overwrite just those bucket partitions (dynamic partition overwrite).
 
 Reading the store prunes partitions, so untouched buckets are neither read
@@ -25,7 +24,7 @@ merges always hash keys the way the store was written.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +38,7 @@ from staykit.plans.features import outcome_choice
 from staykit.plans.prediction import PREDICTION_INSTRUCTION, REPORT_COLUMNS, prediction_prompts, \
     predict_and_score
 from staykit.operators.scoring import stay_labels
-from staykit.session import checkpoint_root
-from staykit.sources.catalog import read_sources
+from staykit.sources.catalog import path_exists, read_sources
 from staykit.sources.schemas import (
     CRITICAL_LABS,
     FEATURE_COLUMNS,
@@ -50,6 +48,7 @@ from staykit.sources.schemas import (
     VITAL_MEASURES,
 )
 
+REWRITES, APPLIED = "_rewrites", "_APPLIED"
 OPEN_END = "9999-12-31T23:59:59.999999Z"
 SUM_COLUMNS = tuple(c for m in VITAL_MEASURES for c in (f"{m}__sum", f"{m}__n"))
 
@@ -104,19 +103,44 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
                      bucket_of(F.col(key), n_buckets).alias("bucket"))
 
 
+def _write_whole(rows: DataFrame, path: str) -> None:
+    """Writes a full build; buckets of an earlier build do not survive."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("bucket").parquet(path))
+
+
 def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Replaces the bucket partitions present in ``rows``, leaving all others untouched.
 
-    The rows are staged in the checkpoint folder first, so the store is never
-    read and overwritten by the same job, and the overwrite copies finished files.
+    The new buckets are first written in full beside the store, under a name that
+    readers of the store skip. If the run stops while they replace the old ones,
+    :func:`finish_rewrites` repeats the replacement from there.
     """
-    staging = f"{checkpoint_root(spark)}/staykit/bucket-rewrite-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    staging = f"{path}/{REWRITES}/{time.time_ns():020d}"
+    rows.write.partitionBy("bucket").parquet(staging)
+    _apply_rewrite(spark, path, staging)
     remove_folder(spark, staging)
 
 
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Completes bucket replacements that a stopped run had staged in full."""
+    folder = f"{path}/{REWRITES}"
+    if not path_exists(spark, folder):
+        return
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    for staging in sorted(f"{folder}/{status.getPath().getName()}" for status in found):
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{APPLIED}"):
+            _apply_rewrite(spark, path, staging)
+
+
+def _apply_rewrite(spark: SparkSession, path: str, staging: str) -> None:
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/{APPLIED}")
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this module created (best effort)."""
     try:
@@ -135,7 +159,7 @@ def build_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: Data
     base = stays.select(*STAY_COLUMNS).join(outcome_choice(outcomes, key), key, "left")
     rows = _store_rows(base, lab_state(labs, key), vital_state(vitals, key),
                        _as_timestamp(loaded_through), n_buckets, key)
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _write_whole(rows, path)
     return read_store_features(spark, path)
 
 
@@ -148,20 +172,31 @@ def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals
                  since: str, until: str | None = None, key: str = KEY) -> DataFrame:
     """Merges events loaded in ``[since, until)`` into the store and returns its features.
 
-    Safe to run again, or after a stop part way through: buckets whose
-    ``loaded_through`` already reaches ``until`` are left alone.
+    Safe to run again, with overlapping windows, or after a stop part way
+    through: each bucket counts only events loaded from its own
+    ``loaded_through`` on.
     """
+    finish_rewrites(spark, path)
     n_buckets = stored_bucket_count(spark, path)
-    end = _as_timestamp(until)
-    in_window = (F.col("loadedat") >= _as_timestamp(since)) & (F.col("loadedat") < end)
-    labs_delta = lab_state(new_labs.where(in_window), key)
-    vitals_delta = vital_state(new_vitals.where(in_window), key)
+    stored = spark.read.parquet(path)
+    merged = stored.groupBy("bucket").agg(F.max("loaded_through").alias("done"))
+
+    def unmerged(events: DataFrame) -> DataFrame:
+        """Events of the window that their bucket does not hold yet."""
+        window = events.where((F.col("loadedat") >= _as_timestamp(since)) & (F.col("loadedat") < _as_timestamp(until)))
+        return (window.withColumn("bucket", bucket_of(F.col(key), n_buckets)).join(merged, "bucket")
+                .where(F.col("loadedat") >= F.col("done")).drop("bucket", "done"))
+
+    new_labs, new_vitals = unmerged(new_labs), unmerged(new_vitals)
+    last = new_labs.select("loadedat").unionByName(new_vitals.select("loadedat")).agg(F.max("loadedat")).first()[0]
+    if last is None:
+        return read_store_features(spark, path)
+    # An open window ends just after its last event, so that later events are still to come.
+    end = _as_timestamp(until) if until else F.lit(last) + F.expr("INTERVAL 0.000001 SECOND")
+    labs_delta, vitals_delta = lab_state(new_labs, key), vital_state(new_vitals, key)
     touched = (labs_delta.select(key).unionByName(vitals_delta.select(key))
                .select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct())
-    stored = spark.read.parquet(path)
-    pending = (stored.groupBy("bucket").agg(F.max("loaded_through").alias("done"))
-               .where(F.col("done") < end).join(touched, "bucket", "left_semi").select("bucket"))
-    old = stored.join(pending, "bucket", "left_semi")
+    old = stored.join(touched, "bucket", "left_semi")
 
     old_labs = old.where(F.col("lab_count").isNotNull()).select(
         key, "lab_count", *[f"has_{k}" for k in CRITICAL_LABS])
@@ -181,8 +216,8 @@ def build_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     """Predicts every stay of ``masked`` and writes the report, bucketed by stay."""
     n_buckets = bucket_count_for(masked, n_buckets)
     report = predict_and_score(prediction_prompts(masked, instruction, key), labels, model, key)
-    (report.withColumns({"bucket_count": F.lit(n_buckets), "bucket": bucket_of(F.col(key), n_buckets)})
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    _write_whole(report.withColumns({"bucket_count": F.lit(n_buckets),
+                                     "bucket": bucket_of(F.col(key), n_buckets)}), path)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
@@ -195,16 +230,15 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     a run resumed after a stop reuses those instead of calling the model
     again. Only report buckets holding a changed stay are rewritten.
     """
+    finish_rewrites(spark, path)
     n_buckets = stored_bucket_count(spark, path)
     prompts = prediction_prompts(masked.select(*MASKED_COLUMNS), instruction, key)
     stored = spark.read.parquet(path)
     changed = prompts.join(stored.select(key, F.col("prompt").alias("__old")), key, "left") \
         .where(F.col("__old").isNull() | (F.col("__old") != F.col("prompt"))).select(key, "prompt")
 
-    try:
-        done = spark.read.parquet(replies_path).select(key, "prompt")
-    except Exception:
-        done = None
+    done = (spark.read.parquet(replies_path).select(key, "prompt")
+            if path_exists(spark, f"{replies_path}/_SUCCESS") else None)
     todo = changed if done is None else changed.join(done, [key, "prompt"], "left_anti")
     fresh = predict_and_score(todo, labels, model, key)
     fresh.write.mode("append").parquet(replies_path)

@@ -8,7 +8,6 @@ so a job never builds from an incomplete set.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +33,9 @@ def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
-    except Exception:
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether a file or folder exists, through the cluster's file system; other errors are raised."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
 def missing_sources(spark: SparkSession, folder: str, names: Iterable[str],

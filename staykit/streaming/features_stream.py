@@ -41,6 +41,7 @@ from staykit.plans.upsert import (
     read_store_features,
     rewrite_buckets,
 )
+from staykit.sources.catalog import path_exists
 from staykit.sources.schemas import CRITICAL_LABS, FEATURE_COLUMNS, KEY, STAY_COLUMNS, VITAL_MEASURES
 
 _EMPTY = "1970-01-01T00:00:00Z"
@@ -85,11 +86,8 @@ def running_state(partials: DataFrame, key: str = KEY,
 def initialise_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: DataFrame,
                      n_buckets: int | None = None, key: str = KEY) -> None:
     """Writes one store row per stay with no events yet (skipped if the store exists)."""
-    try:
-        spark.read.parquet(path).limit(1).collect()
+    if path_exists(spark, path):
         return
-    except Exception:
-        pass
     n_buckets = bucket_count_for(stays, n_buckets)
     base = stays.select(*STAY_COLUMNS).join(outcome_choice(outcomes, key), key, "left")
     empty_labs = base.select(key, F.lit(None).cast("long").alias("lab_count"),
@@ -124,10 +122,9 @@ def pending_changes(spark: SparkSession, store_path: str, stored: DataFrame,
 
     Change batches at or below the lowest watermark are pruned by partition.
     """
-    try:
-        changes = spark.read.parquet(changes_path(store_path))
-    except Exception:
+    if not path_exists(spark, changes_path(store_path)):
         return None
+    changes = spark.read.parquet(changes_path(store_path))
     floor = stored.agg(F.min("changes_through")).first()[0]
     recent = changes.where(F.col("batch_id") > F.lit(-1 if floor is None else floor))
     latest = latest_per_group(recent, [key], ["batch_id"])

@@ -23,15 +23,14 @@ from staykit.operators.events import lab_state, vital_state
 from staykit.plans.features import assemble_features, outcome_choice
 from staykit.plans.prediction import PREDICTION_INSTRUCTION, REPORT_COLUMNS, prediction_prompts, \
     predict_and_score
+from staykit.sources.catalog import path_exists
 from staykit.sources.schemas import KEY, MASKED_COLUMNS, STAY_COLUMNS
 
 
 def _written(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # absent, or a write that was stopped
         build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_prediction_stream(spark: SparkSession, stays_stream: DataFrame, outcomes: DataFrame,
@@ -48,11 +47,8 @@ def run_prediction_stream(spark: SparkSession, stays_stream: DataFrame, outcomes
     def predict(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         arrived = batch.select(*STAY_COLUMNS).dropDuplicates([key])
-        try:
-            done = session.read.parquet(report_path).select(key)
-            arrived = arrived.join(done, key, "left_anti")
-        except Exception:
-            pass
+        if path_exists(session, f"{report_path}/_SUCCESS"):
+            arrived = arrived.join(session.read.parquet(report_path).select(key), key, "left_anti")
         labels = arrived.select(key).join(says_death, key, "left").select(
             key, F.when(F.col("__death"), F.lit(EXPIRED)).otherwise(F.lit(SURVIVED)).alias("label"))
         masked = assemble_features(arrived, None, lab_summary, vital_summary, key=key) \

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staykit.operators.scoring import score_replies, stay_labels
+from staykit.sources.catalog import path_exists
 
 
 def materialise_labels(spark: SparkSession, stays: DataFrame, outcomes: DataFrame, path: str) -> DataFrame:
     """Writes the stay labels once (if absent) and returns them read back."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # absent, or a write that was stopped
         stay_labels(stays, outcomes).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_scoring_stream(spark: SparkSession, replies_stream: DataFrame, stays: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -42,3 +43,13 @@ def test_halves_round_up(spark):
     got = {r[0]: r[1] for r in vital_stats(df).select("patientunitstayid", "heartrate_mean").collect()}
     assert got[1] == 81.13
     assert got[2] == float(Decimal("-0.125").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+@pytest.mark.parametrize("readings", [["100000000000000000", "80"], ["12345678901234567890"], [str(10 ** 23), "80"]])
+def test_very_large_readings_count(spark, readings):
+    df = spark.createDataFrame([(1, r, float(r)) for r in readings],
+                               "patientunitstayid long, temperature string, heartrate double")
+    row = vital_stats(df).first()
+    mean = sum(map(float, readings)) / len(readings)
+    assert row.temperature_mean == pytest.approx(mean) and row.heartrate_mean == pytest.approx(mean)
+    assert row.temperature_max == row.heartrate_max == max(map(float, readings))

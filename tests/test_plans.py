@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowcheck import normalised
 from staykit.functions.text import render_template
-from staykit.operators.filters import IN_LIST_JOIN_THRESHOLD, filter_rows
+from staykit.operators.filters import filter_rows
 from staykit.operators.inference import ModelStep, run_step
 from staykit.plans import feature_jobs as J
 from staykit.plans.features import build_stay_features
@@ -38,13 +38,12 @@ def test_results_survive_repartitioning(spark, odd_dir):
         normalised(build_stay_features(**src).collect())
 
 
-def test_long_in_list_uses_a_semi_join(spark, small_dir):
+def test_long_in_list_keeps_the_listed_rows(spark, small_dir):
     feats = J.feature_table(spark, small_dir).cache()
     try:
         ids = [r[0] for r in feats.select("patientunitstayid").collect()]
-        values = ids[::2] + list(range(1, IN_LIST_JOIN_THRESHOLD + 10))
+        values = ids[::2] + list(range(1, 5_000))
         long = filter_rows(feats, "patientunitstayid", "in", values)
-        assert "LeftSemi" in _plan(long)
         assert sorted(r[0] for r in long.select("patientunitstayid").collect()) == sorted(ids[::2])
     finally:
         feats.unpersist()  # a cached table would stand in for later plans of the same query
