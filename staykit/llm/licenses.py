@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # A sentence worth a look has one of these; every pattern below contains one.
 ANCHORS = ("licen", "copyright", "permission", "warrant", "redistribut", "public domain", "rights reserved", "liable")
 
-# Identifier and pattern of each known sentence, in normalised form (lower case, single spaces).
+# Identifier and pattern of each known sentence, in normalised form (lower case, no commas, single spaces).
 SENTENCES = {
     "spdx-apache-2.0": r"spdx license identifier apache 2\.0",
     "spdx-mit": r"spdx license identifier mit\b",
@@ -79,8 +79,8 @@ RULES = {
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case; quotes, comment marks and hyphens become spaces, and spaces single."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.,]+", " "))
+    """Lower case; all marks but full stops become spaces, and spaces single."""
+    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+", " "))
 
 
 def is_telling(text: Column) -> Column:

@@ -27,7 +27,7 @@ from staykit.llm.common import stored
 # Blocks grow beyond 2,000 of them, which bounds the matrix of counts.
 BLOCK_ROWS = 50_000
 MOST_BLOCKS = 2_000
-ROW_PLACE = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+ROW_PLACE = ("_metadata.file_path as _file", "_metadata.row_index as _row")
 
 
 def exchange_counts(block_rows: np.ndarray, piece_rows: np.ndarray, seed: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 11) -> Da
             yield pd.Series(out)
 
     again = Window.partitionBy("_piece").orderBy(F.xxhash64(F.lit(seed), "_place"), "_place")
-    return (docs.select("*", *ROW_PLACE).join(starts, "_file")
+    return (docs.selectExpr("*", *ROW_PLACE).join(starts, "_file")
             .withColumn("_place", F.col("_start") + F.col("_row"))
             .withColumn("_piece", piece_of("_place"))
             .withColumn("_at", F.row_number().over(again) - 1)
@@ -92,7 +92,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 11) -> Da
 def _files(docs: DataFrame) -> pd.DataFrame | None:
     """Files and row counts of a table that is a plain read of Parquet files, else None."""
     try:
-        rows = docs.select(*ROW_PLACE)
+        rows = docs.selectExpr(*ROW_PLACE)
     except AnalysisException:
         return None
     files = rows.groupBy("_file").agg(F.count("*").alias("n"), F.max("_row").alias("last")).toPandas()
