@@ -44,13 +44,3 @@ def render_template(template: str, **fields: Column) -> Column:
                 raise KeyError(f"template field {name!r} has no column")
             pieces.append(fields[name].cast("string"))
     return F.concat(*pieces) if pieces else F.lit("")
-
-
-def instruction_prompt(instruction: str | None, text: Column) -> Column:
-    """A step prompt: the instruction, a blank line, then the input.
-
-    An empty instruction passes the input alone; null input gives null.
-    """
-    if not instruction:
-        return text
-    return F.concat(F.lit(instruction + "\n\n"), text)

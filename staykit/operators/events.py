@@ -119,15 +119,5 @@ def vital_stats(vitals: DataFrame, key: str = KEY,
     return finish_vital_state(vital_state(vitals, key, measures), key, measures)
 
 
-def empty_vital_state_schema(key: str = KEY,
-                             measures: Sequence[str] = VITAL_MEASURES) -> T.StructType:
-    """Schema of a vital state, for starting an empty store."""
-    fields = [T.StructField(key, T.LongType())]
-    for m in measures:
-        fields += [T.StructField(_sum_col(m), SUM_TYPE), T.StructField(_n_col(m), T.LongType()),
-                   T.StructField(f"{m}_max", T.DoubleType())]
-    return T.StructType(fields)
-
-
 __all__ = ["lab_state", "merge_lab_state", "vital_state", "merge_vital_state",
-           "finish_vital_state", "vital_stats", "empty_vital_state_schema", "TERM_TYPE"]
+           "finish_vital_state", "vital_stats", "TERM_TYPE"]

@@ -186,19 +186,8 @@ def head(df: DataFrame, n: int, order_by: str | Sequence[str]) -> DataFrame:
     return df.orderBy(*cols).limit(n)
 
 
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """Every distinct value of ``key``; no limit."""
-    return df.select(key).distinct()
-
-
 # ------------------------------------------------------------ batched requests
 
-REQUEST_RESULT_SCHEMA = T.StructType([
-    T.StructField("requestid", T.LongType()),
-    T.StructField("patientunitstayid", T.LongType()),
-    T.StructField("error", T.StringType()),
-])
-
 # Predicates evaluated per pass over the table; more requests take more passes.
 PREDICATES_PER_PASS = 256
 
@@ -221,12 +210,12 @@ def compile_requests(df: DataFrame, requests: Sequence[tuple[int, str, str, str]
     return predicates, errors
 
 
-def answer_requests(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+def answer_requests(table: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Answers every stored filter request against ``table``.
 
-    A valid request gives one row per matching key, or one row with null key
-    and error when nothing matches; an invalid one gives one row with its
-    error code. Requests are query definitions, so they are read on the driver
+    A valid request gives ``requestid`` and ``columns`` of each matching row, or one
+    row with only its id when nothing matches; an invalid one gives one row with
+    its error code. Requests are query definitions, so they are read on the driver
     and compiled to predicates; the table itself is scanned by Spark, with all
     predicates of a pass evaluated in one projection and the matching request
     ids exploded per row. ``table`` should be materialised (written or
@@ -241,16 +230,14 @@ def answer_requests(table: DataFrame, requests: DataFrame, key: str) -> DataFram
         chunk = predicates[start:start + PREDICATES_PER_PASS]
         hits = F.filter(F.array(*[F.when(p, F.lit(rid).cast("long")) for rid, p in chunk]),
                         lambda x: x.isNotNull())
-        parts.append(table.select(F.explode(hits).alias("requestid"), F.col(key).cast("long").alias(key),
-                                  F.lit(None).cast("string").alias("error")))
+        parts.append(table.select(F.explode(hits).alias("requestid"), *columns))
     if predicates:
         counts = table.agg(*[F.count_if(p).alias(f"r{i}") for i, (_, p) in enumerate(predicates)]).first()
-        empty = [(rid, None, None) for i, (rid, _) in enumerate(predicates) if counts[f"r{i}"] == 0]
+        empty = [(rid, None) for i, (rid, _) in enumerate(predicates) if counts[f"r{i}"] == 0]
     else:
         empty = []
-    control = [(rid, None, code) for rid, code in errors] + empty
-    out = spark.createDataFrame(control, REQUEST_RESULT_SCHEMA).withColumnRenamed(
-        "patientunitstayid", key)
+    out = spark.createDataFrame(errors + empty, "requestid long, error string")
     for p in parts:
-        out = out.unionByName(p)
-    return out
+        out = out.unionByName(p, allowMissingColumns=True)
+    missing = {c: F.lit(None).cast(table.schema[c].dataType) for c in columns if c not in out.columns}
+    return out.withColumns(missing).select("requestid", *columns, "error")

@@ -55,11 +55,6 @@ class ModelStep:
         return T.BinaryType() if self.output == "binary" else T.StringType()
 
 
-def compose_prompt(instruction: str | None, text: str) -> str:
-    """The instruction, a blank line, then the input; an empty instruction gives the input."""
-    return f"{instruction}\n\n{text}" if instruction else text
-
-
 def run_steps(df: DataFrame, steps: Sequence[ModelStep], error_col: str | None = "error",
               min_partitions: int | None = None, chunk_rows: int | None = None) -> DataFrame:
     """Adds one output column per step (named after the step), plus ``error_col``.

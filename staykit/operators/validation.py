@@ -8,8 +8,8 @@ rows were checked and how many broke it. Schema drift (a missing column or
 a different type) is reported as its own finding.
 
 Row rules are projections evaluated in the scan's stage; the one cross-table
-rule (a stay id missing from the stay table) is a left join on the key
-against the distinct stay ids.
+rule (a stay id missing from the stay table) first looks up each distinct
+id of a source, then joins the source with the few ids not found.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staykit.functions.numeric import PLAIN_DECIMAL_PATTERN
+from staykit.session import work_folder
 from staykit.sources.schemas import KEY
 
 
@@ -127,15 +128,17 @@ def schema_findings(actual: T.StructType, declared: T.StructType) -> list[str]:
     return out
 
 
-def flag_rows(df: DataFrame, rules: Sequence[Rule], stay_keys: DataFrame | None,
+def flag_rows(df: DataFrame, rules: Sequence[Rule], unknown_stays: DataFrame | None,
               key: str = KEY) -> DataFrame:
-    """Adds ``failed_rules`` (array of broken rule names) to every row."""
-    if stay_keys is not None and key in df.columns:
-        known = stay_keys.select(key).distinct().withColumn("__known_stay", F.lit(True))
-        df = df.join(known, key, "left")
-        rules = [*rules, Rule("stay_unknown", F.col(key).isNotNull() & F.col("__known_stay").isNull())]
+    """Adds ``failed_rules`` (array of broken rule names) to every row.
+
+    ``unknown_stays`` holds each id once that names no stay.
+    """
+    if unknown_stays is not None:
+        df = df.join(unknown_stays.select(key, F.lit(True).alias("__unknown_stay")), key, "left")
+        rules = [*rules, Rule("stay_unknown", F.col("__unknown_stay"))]
     names = F.array(*[F.when(F.coalesce(r.broken, F.lit(False)), F.lit(r.name)) for r in rules])
-    return df.withColumn("failed_rules", F.filter(names, lambda x: x.isNotNull())).drop("__known_stay")
+    return df.withColumn("failed_rules", F.filter(names, lambda x: x.isNotNull())).drop("__unknown_stay")
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -163,10 +166,16 @@ def quarantine(spark: SparkSession, sources: Mapping[str, DataFrame],
     stay_keys = sources.get("stays")
     summary: list[tuple] = []
     for name, df in sources.items():
-        flagged = flag_rows(df, rules.get(name, []), None if name == "stays" else stay_keys, key)
         rule_names = [r.name for r in rules.get(name, [])]
-        if name != "stays" and key in df.columns:
+        unknown = None
+        if name != "stays" and stay_keys is not None and key in df.columns:
             rule_names.append("stay_unknown")
+            # Written, so that its small size is known when the whole source is joined with it.
+            unknown_path = work_folder(spark, f"unknown_stays_{name}")
+            (df.select(key).where(F.col(key).isNotNull()).distinct()
+             .join(stay_keys.select(key), key, "left_anti").write.parquet(unknown_path))
+            unknown = spark.read.parquet(unknown_path)
+        flagged = flag_rows(df, rules.get(name, []), unknown, key)
         bad = flagged.where(F.size("failed_rules") > 0).select(
             "failed_rules",
             F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))

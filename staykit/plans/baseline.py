@@ -34,7 +34,7 @@ def model_inputs(features: DataFrame, key: str = KEY) -> DataFrame:
         cols += [F.col(c).cast("double").alias(c),
                  F.col(c).isNull().cast("double").alias(f"{c}_missing")]
     cols += [F.col(c).cast("double").alias(c) for c in FLAG_FEATURES]
-    return features.select(*cols)
+    return features.select(*cols, F.col("expired").cast("double").alias("label"))
 
 
 def baseline_pipeline(reg_param: float = 0.01) -> Pipeline:
@@ -55,9 +55,7 @@ def train_and_score(features: DataFrame, labelled_ids: DataFrame, train_filter,
                     key: str = KEY) -> tuple[PipelineModel, DataFrame]:
     """Fits on labelled stays passing ``train_filter`` and scores every stay."""
     inputs = model_inputs(features, key)
-    labels = (features.select(key, F.col("expired").cast("double").alias("label"))
-              .join(labelled_ids.select(key).distinct(), key, "left_semi"))
-    train = inputs.join(labels, key).where(train_filter)
+    train = inputs.where(train_filter).join(labelled_ids.select(key), key, "left_semi")
     model = baseline_pipeline().fit(train)
     scored = model.transform(inputs).select(
         key, vector_to_array("probability")[1].alias("probability"))

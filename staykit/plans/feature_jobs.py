@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staykit.operators.dedup import one_row_per_key
 from staykit.operators.events import finish_vital_state, lab_state, vital_state, vital_stats
 from staykit.operators.filters import answer_requests, describe_table, filter_rows, head
-from staykit.plans.features import build_stay_features, features_for_cohort, masked_features
+from staykit.plans.features import build_stay_features, cohort_features, masked_features
 from staykit.session import work_folder
 from staykit.sources.catalog import read_source, read_sources
 from staykit.sources.csv_io import export_and_reload
@@ -122,7 +122,7 @@ def cohort_feature_rows(spark: SparkSession, source_dir: str,
                         cohort_source: str = "prediction_replies") -> DataFrame:
     """Feature rows of the stays named in another table (by default, the replied stays)."""
     cohort = read_source(spark, source_dir, cohort_source)
-    return features_for_cohort(**load_feature_sources(spark, source_dir), cohort_ids=cohort)
+    return cohort_features(feature_table(spark, source_dir), cohort)
 
 
 def stay_lookup(spark: SparkSession, source_dir: str, stay_id: int = 100000001) -> DataFrame:
@@ -160,8 +160,10 @@ def feature_table_describe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_head(spark: SparkSession, source_dir: str, n: int = 50) -> DataFrame:
-    """The ``n`` feature rows with the smallest stay ids."""
-    return head(feature_table(spark, source_dir), n, KEY)
+    """The ``n`` feature rows with the smallest stay ids; only their events are aggregated."""
+    src = load_feature_sources(spark, source_dir)
+    first = head(src["stays"].select(KEY), n, KEY)
+    return head(build_stay_features(**{name: cohort_features(df, first) for name, df in src.items()}), n, KEY)
 
 
 def stay_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,7 +225,16 @@ def filter_requests_batch(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Answers every stored filter request against the (written) feature table."""
     table = stay_features(spark, source_dir, output_dir)
-    return answer_requests(table, read_source(spark, source_dir, "filter_requests"), KEY)
+    return answer_requests(table, read_source(spark, source_dir, "filter_requests"), [KEY])
+
+
+def serve_stored_features(table: DataFrame, requests: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Stores a feature table once and answers every request from it with full records.
+
+    All answers read the stored rows, so a stay has the same values in each.
+    """
+    stored = write_table(table, output_dir or work_folder(table.sparkSession, "served_features"), STAY_FEATURES_SCHEMA)
+    return answer_requests(stored, requests, stored.columns).select("requestid", "error", *stored.columns)
 
 
 # ----------------------------------------------------------- reference SQL

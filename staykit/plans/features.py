@@ -105,36 +105,6 @@ def masked_features(stays: DataFrame, lab_results: DataFrame | None,
     return feats.select(*MASKED_COLUMNS)
 
 
-# Largest cohort (distinct ids) that is broadcast into the source scans; about
-# 16 MB of keys. Larger cohorts are matched after aggregation instead.
-COHORT_BROADCAST_LIMIT = 2_000_000
-
-
-def features_for_cohort(stays: DataFrame, stay_outcomes: DataFrame | None,
-                        severity_vars: DataFrame | None, lab_results: DataFrame | None,
-                        vital_signs: DataFrame | None, cohort_ids: DataFrame, key: str = KEY,
-                        broadcast_limit: int = COHORT_BROADCAST_LIMIT) -> DataFrame:
-    """Feature rows of a cohort of stays, computed only for the cohort when it is small.
-
-    The distinct cohort ids are counted first (one aggregate). Within
-    ``broadcast_limit`` they are broadcast and semi-joined into every source
-    before aggregation, so events of other stays are dropped in the scan
-    stage without a shuffle. Beyond it, the whole table is built and
-    semi-joined with the ids on the key, which stays correct at any size.
-    """
-    ids = cohort_ids.select(key).where(F.col(key).isNotNull()).distinct()
-    if ids.count() > broadcast_limit:
-        return cohort_features(build_stay_features(stays, stay_outcomes, severity_vars,
-                                                   lab_results, vital_signs, key), ids, key)
-    small = F.broadcast(ids)
-
-    def restrict(df: DataFrame | None) -> DataFrame | None:
-        return None if df is None else df.join(small, key, "left_semi")
-
-    return build_stay_features(restrict(stays), restrict(stay_outcomes), severity_vars,
-                               restrict(lab_results), restrict(vital_signs), key)
-
-
 def cohort_features(features: DataFrame, cohort_ids: DataFrame, key: str = KEY) -> DataFrame:
     """Feature rows of the stays in a cohort given as a (possibly long) id table.
 

@@ -12,12 +12,14 @@ called once per stay however the result is used afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.functions.replies import UNKNOWN
+from staykit.operators.dedup import latest_per_group
 from staykit.operators.inference import ModelStep, run_step
 from staykit.operators.scoring import parse_replies, stay_labels
 from staykit.plans.features import masked_features
@@ -81,3 +83,52 @@ def outcome_prediction(spark: SparkSession, source_dir: str, model: TextModel,
     labels = stay_labels(src["stays"], src["stay_outcomes"])
     report = predict_and_score(prediction_prompts(masked, instruction), labels, model)
     return write_report(report, f"{out}/report").select(*REPORT_COLUMNS)
+
+
+def backfill_predictions(prompts: DataFrame, replies: DataFrame, labels: DataFrame,
+                         model: Callable[[str, str | None, Mapping[str, Any]], str], output_dir: str,
+                         most_calls: int = 3, concurrency: int | None = None, key: str = KEY) -> DataFrame:
+    """Completes the mortality report, calling the model only for stays without a usable reply.
+
+    A reply is usable if it holds a prediction. Of a stay's stored ones the latest
+    counts. Other stays are asked until a reply is usable, at most ``most_calls``
+    times; the model finds the number of the call in its settings as ``call``. A
+    failed call is an unusable reply. Each round of calls is written before the
+    next, so no call is made twice.
+    """
+    usable = F.col("predicted") != UNKNOWN
+    found = parse_replies(replies).where(usable)
+    stored = write_report(latest_per_group(found, [key], ["repliedat", "replyid"],
+                                           [key, "repliedat", "replyid", "reply", "predicted", "key_factors"]),
+                          f"{output_dir}/stored")
+
+    def rows(df: DataFrame, origin: str, calls: int) -> DataFrame:
+        return df.select(key, F.lit(origin).alias("origin"), F.lit(calls).cast("long").alias("calls"),
+                         "reply", "predicted", "key_factors")
+
+    report = rows(stored.join(prompts.select(key), key, "left_semi"), "stored", 0)
+    waiting = prompts.select(key, "prompt").join(stored.select(key), key, "left_anti")
+    for call in range(1, most_calls + 1):
+        step = ModelStep("reply", "prompt", model, params={"call": call})
+        asked = parse_replies(write_report(run_step(waiting, step, min_partitions=concurrency),
+                                           f"{output_dir}/call-{call}"))
+        report = report.unionByName(rows(asked.where(usable), "asked", call))
+        waiting = asked.where(~usable).select(key, "prompt")
+    none = {"reply": F.lit(None).cast("string"), "predicted": F.lit(UNKNOWN),
+            "key_factors": F.array().cast("array<string>")}
+    report = report.unionByName(rows(waiting.withColumns(none), "failed", most_calls))
+    scored = report.join(labels.select(key, F.col("label").alias("actual")), key, "left").withColumn(
+        "actual", F.coalesce("actual", F.lit(UNKNOWN)))
+    return write_report(scored.withColumn("correct", F.col("predicted") == F.col("actual")), f"{output_dir}/report")
+
+
+def prediction_backfill(spark: SparkSession, source_dir: str,
+                        model: Callable[[str, str | None, Mapping[str, Any]], str],
+                        output_dir: str | None = None, concurrency: int | None = None) -> DataFrame:
+    """The mortality report of every stay, from stored replies and new calls for the rest."""
+    src = read_sources(spark, source_dir, (*FEATURE_SOURCES, "prediction_replies"))
+    out = output_dir or work_folder(spark, "prediction_backfill")
+    masked = masked_features(src["stays"], src["lab_results"], src["vital_signs"], src["severity_vars"])
+    prompts = write_report(prediction_prompts(masked), f"{out}/prompts")
+    return backfill_predictions(prompts, src["prediction_replies"], stay_labels(src["stays"], src["stay_outcomes"]),
+                                model, out, concurrency=concurrency)

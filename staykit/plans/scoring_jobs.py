@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staykit.operators import model_audit
 from staykit.operators.scoring import (
     accuracy_by_model,
     confusion_by_model,
@@ -77,6 +78,18 @@ def outcome_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcome_conflicts(read_source(spark, source_dir, "stay_outcomes"))
 
 
+def models_against_severity_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model, how well it ranks deaths above survivors, beside the severity score."""
+    return model_audit.models_against_severity_score(*(
+        read_source(spark, source_dir, n) for n in ("prediction_replies", "stays", "stay_outcomes")))
+
+
+def unsupported_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replies that give a lab test as a reason although the stay has no such result."""
+    return model_audit.unsupported_factors(read_source(spark, source_dir, "prediction_replies"),
+                                           read_source(spark, source_dir, "lab_results"))
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements. Reply parsing is restated with DuckDB's JSON reader plus
 # an explicit trailing-comma check, since that reader accepts trailing commas.

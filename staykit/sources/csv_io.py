@@ -31,9 +31,13 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
+# Rows of a CSV file; a file with line breaks in its fields is read by one task.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes a header CSV folder (one part file per partition)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Writes a header CSV folder of files of bounded size."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -41,7 +45,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     """Reads header CSV with a declared schema; never infers types.
 
     ``multi_line`` allows line breaks inside quoted fields; it reads each file
-    in one task, so keep files moderate in size (Spark writes one per partition).
+    in one task, as the files of :func:`write_csv_table` are sized for. Turn it off
+    for large files from elsewhere that hold none, so that Spark can split them.
     """
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
           .option("emptyValue", _EMPTY_MARK)

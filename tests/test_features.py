@@ -35,13 +35,3 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), duck(source_dir).execute(sql).fetchall())
-
-
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_cohort_paths_agree(spark, small_dir, limit):
-    """Both cohort strategies (after aggregation, and broadcast into the scans) agree."""
-    from staykit.plans.features import features_for_cohort
-    src = J.load_feature_sources(spark, small_dir)
-    cohort = spark.read.parquet(f"{small_dir}/prediction_replies.parquet")
-    got = features_for_cohort(**src, cohort_ids=cohort, broadcast_limit=limit)
-    assert_same_rows(got, duck(small_dir).execute(J.COHORT_FEATURES_SQL).fetchall())

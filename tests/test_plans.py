@@ -90,9 +90,6 @@ def test_stay_lookup_filter_reaches_every_scan(spark, small_dir):
         assert "EqualTo(patientunitstayid,100000001)" in line, line
 
 
-def test_small_cohort_is_joined_into_the_feeds_before_aggregation(spark, small_dir):
-    from staykit.plans.features import features_for_cohort
-    src = J.load_feature_sources(spark, small_dir)
-    cohort = spark.read.parquet(f"{small_dir}/prediction_replies.parquet")
-    plan = _plan(features_for_cohort(**src, cohort_ids=cohort))
-    assert plan.count("LeftSemi") >= 4  # stays, outcomes, labs and vitals each filtered by the cohort
+def test_head_aggregates_events_of_the_first_stays_only(spark, small_dir):
+    plan = _plan(J.feature_head(spark, small_dir, 5))
+    assert plan.count("LeftSemi") >= 4  # stays, outcomes, labs and vitals
