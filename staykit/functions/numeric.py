@@ -16,6 +16,8 @@ PLAIN_DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 
 # Each value enters an exact mean as a six-place decimal of up to 38 digits.
 TERM_TYPE = T.DecimalType(38, 6)
+# Values from here on are summed apart, as doubles; a trillion smaller ones fit the decimal sum.
+HUGE = 1e20
 # From this sum on, cents are beyond a double's precision and the mean is a plain quotient.
 EXACT_LIMIT = 1e15
 
@@ -45,18 +47,24 @@ def measure_value(c: Column, data_type: T.DataType) -> Column:
 
 
 def exact_term(value: Column) -> Column:
-    """The exact decimal a value contributes to a sum (null if out of range)."""
-    return value.try_cast(TERM_TYPE)
+    """The exact decimal a value contributes to a sum (null for huge values)."""
+    return F.when(F.abs(value) < F.lit(HUGE), value.try_cast(TERM_TYPE))
 
 
-def rounded_mean(total: Column, n: Column, places: int = 2) -> Column:
+def huge_term(value: Column) -> Column:
+    """A value too large for the exact sum, which is summed as a double; null for others."""
+    return F.when(F.abs(value) >= F.lit(HUGE), value)
+
+
+def rounded_mean(total: Column, n: Column, places: int = 2, huge: Column | None = None) -> Column:
     """Mean of ``n`` values whose exact decimal sum is ``total``, rounded half up.
 
     Halves round away from zero, as Spark's ``round`` does. The magnitude is
     rounded with exact decimal arithmetic, floor((2*|S|*10^p + n) / (2n)), and
     the sign put back, so the result does not depend on the order in which
     partitions were summed. Sums from ``EXACT_LIMIT`` on are divided as doubles.
-    Null when ``n`` is 0 or null.
+    ``huge`` is the sum of the values that ``total`` leaves out, null if there are
+    none. Null when ``n`` is 0 or null.
     """
     scale = 10 ** places
     num = F.abs(total) * F.lit(2 * scale) + n
@@ -64,8 +72,11 @@ def rounded_mean(total: Column, n: Column, places: int = 2) -> Column:
     whole = ((num - F.pmod(num, den)) / den).cast("long")
     signed = F.when(total < 0, -whole).otherwise(whole)
     large = F.abs(total.cast("double")) >= F.lit(EXACT_LIMIT)
-    return F.when((n > 0) & large, F.round(total.cast("double") / n, places)).when(
+    mean = F.when((n > 0) & large, F.round(total.cast("double") / n, places)).when(
         n > 0, signed.cast("double") / F.lit(float(scale)))
+    if huge is None:
+        return mean
+    return F.when(huge.isNotNull(), (huge + F.coalesce(total.cast("double"), F.lit(0.0))) / n).otherwise(mean)
 
 
 def plain_decimal_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staykit.functions.numeric import TERM_TYPE, exact_term, measure_value, rounded_mean
+from staykit.functions.numeric import exact_term, huge_term, measure_value, rounded_mean
 from staykit.functions.text import contains_keyword
 from staykit.sources.schemas import CRITICAL_LABS, KEY, VITAL_MEASURES
 
@@ -29,10 +29,19 @@ def _sum_col(m: str) -> str:
     return f"{m}__sum"
 
 
+def _huge_col(m: str) -> str:
+    return f"{m}__huge"
+
+
 def _n_col(m: str) -> str:
     return f"{m}__n"
 
 
+# The state columns behind the means, with their types.
+SUM_COLUMNS = {c: t for m in VITAL_MEASURES for c, t in (
+    (_sum_col(m), SUM_TYPE), (_huge_col(m), T.DoubleType()), (_n_col(m), T.LongType()))}
+
+
 # ---------------------------------------------------------------- lab results
 
 def lab_state(labs: DataFrame, key: str = KEY, name_col: str = "labname",
@@ -76,24 +85,35 @@ def vital_state(vitals: DataFrame, key: str = KEY,
                                          for m in present])
     aggs: list[Column] = [F.count(F.lit(1)).alias("readings")] if count_rows else []
     for m in present:
-        term = exact_term(F.col(m))
-        aggs += [F.sum(term).cast(SUM_TYPE).alias(_sum_col(m)),
-                 F.count(term).alias(_n_col(m)),
-                 F.max(m).alias(f"{m}_max")]
+        aggs += measure_state(m, F.col(m))
     return values.groupBy(key).agg(*aggs)
 
 
+def measure_state(m: str, value: Column) -> list[Column]:
+    """Aggregates of a measure's finite values: exact sum, sum of huge ones, count and maximum."""
+    return [F.sum(exact_term(value)).cast(SUM_TYPE).alias(_sum_col(m)),
+            F.sum(huge_term(value)).alias(_huge_col(m)),
+            F.count(value).alias(_n_col(m)),
+            F.max(value).alias(f"{m}_max")]
+
+
 def merge_vital_state(states: DataFrame, key: str = KEY,
                       measures: Sequence[str] = VITAL_MEASURES) -> DataFrame:
     """Combines several vital states of the same stay (from a union) into one."""
     aggs: list[Column] = []
     for m in measures:
         aggs += [F.sum(_sum_col(m)).cast(SUM_TYPE).alias(_sum_col(m)),
+                 F.sum(_huge_col(m)).alias(_huge_col(m)),
                  F.sum(_n_col(m)).cast("long").alias(_n_col(m)),
                  F.max(f"{m}_max").alias(f"{m}_max")]
     return states.groupBy(key).agg(*aggs)
 
 
+def measure_mean(m: str) -> Column:
+    """A measure's mean from its state columns."""
+    return rounded_mean(F.col(_sum_col(m)), F.col(_n_col(m)), huge=F.col(_huge_col(m)))
+
+
 def finish_vital_state(state: DataFrame, key: str = KEY,
                        measures: Sequence[str] = VITAL_MEASURES,
                        keep: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +125,7 @@ def finish_vital_state(state: DataFrame, key: str = KEY,
     cols: list[Column] = [F.col(key), *[F.col(c) for c in keep]]
     for m in measures:
         if _sum_col(m) in state.columns:
-            cols += [rounded_mean(F.col(_sum_col(m)), F.col(_n_col(m))).alias(f"{m}_mean"),
+            cols += [measure_mean(m).alias(f"{m}_mean"),
                      F.col(f"{m}_max").cast("double").alias(f"{m}_max")]
         else:
             cols += [F.lit(None).cast("double").alias(f"{m}_mean"),
@@ -117,7 +137,3 @@ def vital_stats(vitals: DataFrame, key: str = KEY,
                 measures: Sequence[str] = VITAL_MEASURES) -> DataFrame:
     """Per-stay mean and maximum of each measure, straight from the feed."""
     return finish_vital_state(vital_state(vitals, key, measures), key, measures)
-
-
-__all__ = ["lab_state", "merge_lab_state", "vital_state", "merge_vital_state",
-           "finish_vital_state", "vital_stats", "TERM_TYPE"]

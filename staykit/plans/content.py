@@ -9,6 +9,7 @@ wide result is written, then every step's output is saved as rows of
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,26 @@ from staykit.plans.prediction import write_report
 from staykit.session import work_folder
 from staykit.sources.catalog import read_source
 
-WRITER_MISSION = "You write clear, accurate health articles for a general audience."
-WRITER_INSTRUCTION = "Write a short article on the following request."
-DESCRIBER_MISSION = "You turn articles into prompts for an illustration."
-DESCRIBER_INSTRUCTION = "Describe one image that illustrates this article, in two sentences."
-IMAGER_MISSION = "You draw illustrations for health articles."
-SPEAKER_MISSION = "You read articles aloud."
+
+@dataclass(frozen=True)
+class StepSettings:
+    """What a step tells its model: its mission, the text before each input, and parameters."""
+
+    mission: str
+    instruction: str = ""
+    params: Mapping[str, Any] = field(default_factory=dict)
+
+
+DEFAULT_SETTINGS = {
+    "article": StepSettings("You write clear, accurate health articles for a general audience.",
+                            "Write a short article on the following request.", {"max_tokens": 2000}),
+    "image_description": StepSettings("You turn articles into prompts for an illustration.",
+                                      "Describe one image that illustrates this article, in two sentences.",
+                                      {"max_tokens": 200}),
+    "image": StepSettings("You draw illustrations for health articles.", "Draw this illustration, without any text in it.",
+                          {"size": "1024x1024"}),
+    "speech": StepSettings("You read articles aloud.", params={"voice": "neutral"}),
+}
 
 # Media type saved with each step's output.
 MEDIA_TYPES = {
@@ -38,21 +53,22 @@ StepModel = Callable[[str, str | None, Mapping[str, Any]], Any]
 
 
 def content_steps(writer: StepModel, describer: StepModel, imager: StepModel, speaker: StepModel,
-                  image_params: Mapping[str, Any] | None = None,
-                  speech_params: Mapping[str, Any] | None = None,
+                  settings: Mapping[str, StepSettings] | None = None,
                   text_col: str = "topictext") -> list[ModelStep]:
-    """Article from the topic; description and speech from the article; image from the description."""
-    return [
-        ModelStep("article", text_col, writer, WRITER_INSTRUCTION, WRITER_MISSION,
-                  {"max_tokens": 2000}),
-        ModelStep("image_description", "article", describer, DESCRIBER_INSTRUCTION,
-                  DESCRIBER_MISSION, {"max_tokens": 200}),
-        ModelStep("image", "image_description", imager, "", IMAGER_MISSION,
-                  dict(image_params or {"imageSize": "1024x1024", "quality": "standard"}),
-                  output="binary"),
-        ModelStep("speech", "article", speaker, "", SPEAKER_MISSION,
-                  dict(speech_params or {"voice": "alloy"}), output="binary"),
-    ]
+    """Article from the topic; description and speech from the article; image from the description.
+
+    ``settings`` replaces the default settings of the steps it names.
+    """
+    if unknown := set(settings or {}) - set(DEFAULT_SETTINGS):
+        raise ValueError(f"settings for unknown steps: {sorted(unknown)}")
+    chosen = DEFAULT_SETTINGS | dict(settings or {})
+
+    def step(name: str, source: str, model: StepModel, output: str = "text") -> ModelStep:
+        told = chosen[name]
+        return ModelStep(name, source, model, told.instruction, told.mission, told.params, output)
+
+    return [step("article", text_col, writer), step("image_description", "article", describer),
+            step("image", "image_description", imager, "binary"), step("speech", "article", speaker, "binary")]
 
 
 def multimodal_content(topics: DataFrame, steps: list[ModelStep], key: str = "topicid",
@@ -86,10 +102,11 @@ def save_step_outputs(rows: DataFrame, path: str) -> None:
 
 def multimodal_content_job(spark: SparkSession, source_dir: str, writer: StepModel,
                            describer: StepModel, imager: StepModel, speaker: StepModel,
-                           output_dir: str | None = None) -> DataFrame:
+                           output_dir: str | None = None,
+                           settings: Mapping[str, StepSettings] | None = None) -> DataFrame:
     """Runs the four steps over every topic, writes the results and saves every step output."""
     topics = read_source(spark, source_dir, "content_topics")
-    steps = content_steps(writer, describer, imager, speaker)
+    steps = content_steps(writer, describer, imager, speaker, settings)
     out = output_dir or work_folder(spark, "multimodal_content")
     wide = write_report(multimodal_content(topics, steps), f"{out}/results")
     save_step_outputs(step_output_rows(wide, steps), f"{out}/step_outputs")

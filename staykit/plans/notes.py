@@ -51,11 +51,14 @@ def nutrition_plans(notes: DataFrame, steps: list[ModelStep], key: str = "noteid
 
 
 def nutrition_plan_job(spark: SparkSession, source_dir: str, assessor: StepModel,
-                       planner: StepModel, output_dir: str | None = None) -> DataFrame:
-    """Runs both steps over every case note and writes the results."""
+                       planner: StepModel, output_dir: str | None = None, **settings: str) -> DataFrame:
+    """Runs both steps over every case note and writes the results.
+
+    ``settings`` are the missions and instructions of :func:`nutrition_steps`.
+    """
     notes = read_source(spark, source_dir, "case_notes")
     out = output_dir or work_folder(spark, "nutrition_plans")
-    return write_report(nutrition_plans(notes, nutrition_steps(assessor, planner)), out)
+    return write_report(nutrition_plans(notes, nutrition_steps(assessor, planner, **settings)), out)
 
 
 @dataclass(frozen=True)

@@ -30,10 +30,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.functions.numeric import rounded_mean
 from staykit.functions.text import keyword_flag
 from staykit.operators.dedup import one_row_per_key
-from staykit.operators.events import lab_state, merge_lab_state, merge_vital_state, vital_state
+from staykit.operators.events import (
+    SUM_COLUMNS,
+    lab_state,
+    measure_mean,
+    merge_lab_state,
+    merge_vital_state,
+    vital_state,
+)
 from staykit.plans.features import outcome_choice
 from staykit.plans.prediction import PREDICTION_INSTRUCTION, REPORT_COLUMNS, prediction_prompts, \
     predict_and_score
@@ -50,8 +56,6 @@ from staykit.sources.schemas import (
 
 REWRITES, APPLIED = "_rewrites", "_APPLIED"
 OPEN_END = "9999-12-31T23:59:59.999999Z"
-SUM_COLUMNS = tuple(c for m in VITAL_MEASURES for c in (f"{m}__sum", f"{m}__n"))
-
 
 # Stays per bucket when a store is built without an explicit bucket count;
 # about 50 MB of Parquet per bucket file.
@@ -94,8 +98,7 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
     df = (base.join(labs, key, "left")
           .withColumns({f"has_{k}": F.coalesce(F.col(f"has_{k}"), F.lit(False)) for k in CRITICAL_LABS})
           .join(vitals, key, "left")
-          .withColumns({f"{m}_mean": rounded_mean(F.col(f"{m}__sum"), F.col(f"{m}__n"))
-                        for m in VITAL_MEASURES})
+          .withColumns({f"{m}_mean": measure_mean(m) for m in VITAL_MEASURES})
           .withColumn("expired", keyword_flag(F.col("actualicumortality"), "expired")))
     return df.select(*FEATURE_COLUMNS, *SUM_COLUMNS, loaded_through.alias("loaded_through"),
                      changes_through.cast("long").alias("changes_through"),

@@ -15,8 +15,9 @@ same folder with the same totals, so nothing is counted twice.
 Readers take, for each stay, its latest change newer than the row's
 ``changes_through`` watermark (totals are cumulative, so the latest change
 is the whole state). Compaction folds pending changes into the touched
-store buckets once and raises their watermark; it is idempotent and
-deletes nothing, since later reads skip change batches below the watermark.
+store buckets once, raises their watermark and notes the last batch it
+folded. It is idempotent and deletes nothing: later reads skip the batches
+that a finished compaction has folded.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staykit.functions.numeric import exact_term, measure_value
+from staykit.functions.numeric import measure_value
 from staykit.functions.text import contains_keyword
 from staykit.operators.dedup import latest_per_group
-from staykit.operators.events import SUM_TYPE
+from staykit.operators.events import SUM_COLUMNS, measure_state
 from staykit.plans.features import outcome_choice
 from staykit.plans.upsert import (
-    SUM_COLUMNS,
     _store_rows,
     bucket_count_for,
     bucket_of,
+    finish_rewrites,
     stored_bucket_count,
     read_store_features,
     rewrite_buckets,
@@ -56,8 +57,7 @@ def _partial_columns(lab: bool, measures: Sequence[str], types: dict, key: str,
         cols.append(flag.cast("boolean").alias(f"has_{k}"))
     for m in measures:
         value = measure_value(F.col(m), types[m]) if (not lab and m in types) else F.lit(None)
-        value = value.cast("double")
-        cols += [exact_term(value).alias(f"{m}__term"), value.alias(f"{m}__value")]
+        cols.append(value.cast("double").alias(m))
     return cols
 
 
@@ -77,9 +77,7 @@ def running_state(partials: DataFrame, key: str = KEY,
     aggs: list[Column] = [F.sum("lab_one").cast("long").alias("lab_count"),
                           *[F.bool_or(f"has_{k}").alias(f"has_{k}") for k in CRITICAL_LABS]]
     for m in measures:
-        aggs += [F.sum(f"{m}__term").cast(SUM_TYPE).alias(f"{m}__sum"),
-                 F.count(f"{m}__term").alias(f"{m}__n"),
-                 F.max(f"{m}__value").alias(f"{m}_max")]
+        aggs += measure_state(m, F.col(m))
     return partials.groupBy(key).agg(*aggs)
 
 
@@ -93,8 +91,7 @@ def initialise_store(spark: SparkSession, path: str, stays: DataFrame, outcomes:
     empty_labs = base.select(key, F.lit(None).cast("long").alias("lab_count"),
                              *[F.lit(None).cast("boolean").alias(f"has_{k}") for k in CRITICAL_LABS]
                              ).where(F.lit(False))
-    empty_vitals = base.select(key, *[F.lit(None).cast(SUM_TYPE if c.endswith("__sum") else "long")
-                                      .alias(c) for c in SUM_COLUMNS],
+    empty_vitals = base.select(key, *[F.lit(None).cast(t).alias(c) for c, t in SUM_COLUMNS.items()],
                                *[F.lit(None).cast("double").alias(f"{m}_max") for m in VITAL_MEASURES]
                                ).where(F.lit(False))
     rows = _store_rows(base, empty_labs, empty_vitals, F.lit(_EMPTY).cast("timestamp"), n_buckets, key)
@@ -110,6 +107,19 @@ def changes_path(store_path: str) -> str:
     return f"{store_path}/_changes"
 
 
+def folded_path(store_path: str) -> str:
+    """Where finished compactions note the last change batch they folded."""
+    return f"{store_path}/_folded"
+
+
+def folded_through(spark: SparkSession, store_path: str) -> int:
+    """The last change batch that the whole store holds (-1 for none)."""
+    if not path_exists(spark, folded_path(store_path)):
+        return -1
+    last = spark.read.schema("batch_id long").parquet(folded_path(store_path)).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
 def write_changes(totals: DataFrame, store_path: str, batch_id: int, key: str = KEY) -> None:
     """Writes one micro-batch's updated totals as change batch ``batch_id``."""
     (totals.select(key, *LAB_COLUMNS, *VITAL_COLUMNS).write.mode("overwrite")
@@ -120,13 +130,12 @@ def pending_changes(spark: SparkSession, store_path: str, stored: DataFrame,
                     key: str = KEY) -> DataFrame | None:
     """Per stay, its latest change newer than the row's watermark (None without a log).
 
-    Change batches at or below the lowest watermark are pruned by partition.
+    Change batches that a finished compaction has folded are pruned by partition.
     """
     if not path_exists(spark, changes_path(store_path)):
         return None
     changes = spark.read.parquet(changes_path(store_path))
-    floor = stored.agg(F.min("changes_through")).first()[0]
-    recent = changes.where(F.col("batch_id") > F.lit(-1 if floor is None else floor))
+    recent = changes.where(F.col("batch_id") > F.lit(folded_through(spark, store_path)))
     latest = latest_per_group(recent, [key], ["batch_id"])
     return (latest.join(stored.select(key, "changes_through"), key)
             .where(F.col("batch_id") > F.col("changes_through")).drop("changes_through"))
@@ -154,6 +163,7 @@ def current_features(spark: SparkSession, store_path: str, key: str = KEY) -> Da
 
 def compact_changes(spark: SparkSession, store_path: str, key: str = KEY) -> None:
     """Folds pending changes into the store, rewriting only the buckets they touch."""
+    finish_rewrites(spark, store_path)
     stored = spark.read.parquet(store_path)
     latest = pending_changes(spark, store_path, stored, key)
     if latest is None:
@@ -172,6 +182,8 @@ def compact_changes(spark: SparkSession, store_path: str, key: str = KEY) -> Non
                 .withColumn("bucket", bucket_of(F.col(key), n_buckets))
                 .select(*changed.columns).unionByName(changed))
         rewrite_buckets(spark, store_path, rows)
+        (spark.range(1).select(F.lit(top).cast("long").alias("batch_id")).write.mode("append")
+         .parquet(folded_path(store_path)))
     finally:
         latest.unpersist()
 

@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from staykit.operators.inference import ModelStep, run_steps
-from staykit.plans.content import content_steps, multimodal_content, step_output_rows
+from staykit.plans.content import StepSettings, content_steps, multimodal_content, step_output_rows
 from staykit.plans.notes import nutrition_plans, nutrition_steps
 
 
@@ -77,6 +77,23 @@ def test_fan_out_runs_each_step_once_per_row(spark):
     assert article["media_type"].startswith("text/plain")
 
 
+def test_each_content_step_has_its_own_settings(spark):
+    def told(prompt, mission, params):
+        return f"{mission}|{params.get('tone')}|{prompt}"
+
+    def told_bytes(prompt, mission, params):
+        return told(prompt, mission, params).encode()
+
+    settings = {"article": StepSettings("write", "Article:", {"tone": "warm"}), "image": StepSettings("draw", "Sketch:")}
+    steps = content_steps(told, told, told_bytes, told_bytes, settings)
+    row = multimodal_content(spark.createDataFrame([(1, "sleep")], "topicid long, topictext string"), steps).first()
+    assert row.article == "write|warm|Article:\n\nsleep"
+    assert bytes(row.image).decode() == f"draw|None|Sketch:\n\n{row.image_description}"
+    assert bytes(row.speech).decode().endswith(f"|None|{row.article}")
+    with pytest.raises(ValueError):
+        content_steps(told, told, told_bytes, told_bytes, {"video": StepSettings("film")})
+
+
 def test_step_validation(spark, notes):
     with pytest.raises(ValueError):
         run_steps(notes, [ModelStep("x", "missing", lambda p, m, q: p)])

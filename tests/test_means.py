@@ -45,7 +45,8 @@ def test_halves_round_up(spark):
     assert got[2] == float(Decimal("-0.125").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
-@pytest.mark.parametrize("readings", [["100000000000000000", "80"], ["12345678901234567890"], [str(10 ** 23), "80"]])
+@pytest.mark.parametrize("readings", [["100000000000000000", "80"], ["12345678901234567890"], [str(10 ** 23), "80"],
+                                      [str(9 * 10 ** 31)] * 3, [str(10 ** 60), "80", "81"]])
 def test_very_large_readings_count(spark, readings):
     df = spark.createDataFrame([(1, r, float(r)) for r in readings],
                                "patientunitstayid long, temperature string, heartrate double")

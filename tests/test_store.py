@@ -13,6 +13,7 @@ from staykit.plans import upsert
 from staykit.plans.features import build_stay_features
 from staykit.sources.catalog import read_sources
 from staykit.sources.schemas import FEATURE_COLUMNS
+from staykit.streaming import features_stream
 from staykit.streaming.features_stream import initialise_store
 
 OUTCOMES = ("actualicumortality", "actualiculos", "expired")
@@ -72,6 +73,21 @@ def test_stop_while_buckets_are_replaced(spark, src, expected, tmp_path, monkeyp
     assert _rows(upsert.merge_events(spark, path, src["lab_results"], src["vital_signs"], EARLY)) == expected
 
 
+def test_compaction_notes_the_changes_it_folded(spark, src, expected, tmp_path):
+    path = str(tmp_path / "store")
+    initialise_store(spark, path, src["stays"], src["stay_outcomes"], 4)
+    assert features_stream.folded_through(spark, path) == -1
+    for batch, end in enumerate((EARLY, MIDDLE, upsert.OPEN_END)):
+        events = features_stream.event_partials(_before(src["lab_results"], end), _before(src["vital_signs"], end))
+        features_stream.write_changes(features_stream.running_state(events), path, batch)
+        now = _rows(features_stream.current_features(spark, path))
+        features_stream.compact_changes(spark, path)
+        assert features_stream.folded_through(spark, path) == batch
+        assert features_stream.pending_changes(spark, path, spark.read.parquet(path)).count() == 0
+        assert _rows(upsert.read_store_features(spark, path)) == now
+    assert now == expected
+
+
 def test_unreadable_store_raises_and_is_left_alone(spark, src, tmp_path):
     path = tmp_path / "store"
     os.makedirs(path)
