@@ -119,7 +119,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     licensing without being known count as ``unknown`` and only appear beside
     known ones. Null and blank texts, and texts without a known sentence, have no row.
     """
-    sentences = F.split(F.regexp_replace("text", r"\s+", " "), r"(?<=[.!?:;])\s")
+    sentences = F.split(F.regexp_replace("text", r"\s+", " "), r"(?i)(?<=[.!?:;])(?<!spdx-license-identifier:)\s")
     telling = F.filter(F.transform(sentences, normalised), is_telling)
     found = (docs.where(is_telling(F.lower("text")))
              .select("doc_id", F.transform(telling, sentence_identifier).alias("sentence_ids"))
