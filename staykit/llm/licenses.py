@@ -1,7 +1,7 @@
 """Licence recognition: known sentences become identifiers, and identifier sequences licences.
 
-Texts are cut into sentences and normalised. Each sentence that a pattern knows
-gets that sentence's identifier. The identifiers of a document, in order, are
+Texts are cut into sentences and normalised. Each known phrase in a sentence gives
+its identifier. The identifiers of a document, in order, are
 matched against the licence rules, longest first; what a rule has matched is
 not matched again. Everything is DataFrame expressions on one row at a time:
 nothing is shuffled.
@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 # A sentence worth a look has one of these; every pattern below contains one.
 ANCHORS = ("licen", "copyright", "permission", "warrant", "redistribut", "public domain", "rights reserved", "liable")
 
-# Identifier and pattern of each known sentence, in normalised form (lower case, no commas, single spaces).
+# A sentence ends at its last mark, but an SPDX tag keeps its value; a line that starts with a licence starts a sentence.
+SENTENCE_END = (r"(?i)(?<=[.!?:;])(?<!spdx-license-identifier:)\s+"
+                r"|\n\s*(?=(?:released|licen[cs]ed|available|distributed) under\b|spdx-license-identifier)")
+
+# Identifier and pattern of each known phrase, in normalised form (lower case, no commas, single spaces).
 SENTENCES = {
     "spdx-apache-2.0": r"spdx license identifier apache 2\.0",
     "spdx-mit": r"spdx license identifier mit\b",
@@ -42,8 +46,8 @@ SENTENCES = {
     "bsd-as-is": r"this software is provided by the copyright holders and contributors as is",
     "lgpl-name": r"gnu (lesser|library) general public license",
     "agpl-name": r"gnu affero general public license",
-    "gpl-3-or-later": r"gnu general public license.*version 3.*any later version",
-    "gpl-2-or-later": r"gnu general public license.*version 2.*any later version",
+    "gpl-3-or-later": r"gnu general public license(?:(?!gnu ).)*?version 3(?:(?!gnu ).)*?any later version",
+    "gpl-2-or-later": r"gnu general public license(?:(?!gnu ).)*?version 2(?:(?!gnu ).)*?any later version",
     "gpl-3-name": r"gnu general public license,? (v|version )3",
     "gpl-2-name": r"gnu general public license,? (v|version )2",
     "gpl-warranty": r"without any warranty.*merchantability or fitness for a particular purpose",
@@ -88,9 +92,15 @@ def is_telling(text: Column) -> Column:
     return reduce(Column.__or__, [F.contains(text, F.lit(a)) for a in ANCHORS])
 
 
-def sentence_identifier(sentence: Column) -> Column:
-    """The identifier of a normalised sentence, ``unknown`` if no pattern knows it."""
-    return F.coalesce(*[F.when(sentence.rlike(p), F.lit(i)) for i, p in SENTENCES.items()], F.lit("unknown"))
+def phrase_identifiers(sentence: Column) -> Column:
+    """The identifiers of a normalised sentence's phrases in text order, ``unknown`` if no pattern knows any.
+
+    Where several patterns begin at one place the first of them counts, and none counts inside another's phrase.
+    """
+    phrases = F.regexp_extract_all(sentence, F.lit("|".join(f"(?:{p})" for p in SENTENCES.values())), F.lit(0))
+    found = F.transform(phrases, lambda phrase: F.coalesce(
+        *[F.when(phrase.rlike(f"^(?:{p})"), F.lit(i)) for i, p in SENTENCES.items()]))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("unknown")))
 
 
 def match_rules(identifiers: Column) -> Column:
@@ -119,10 +129,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     licensing without being known count as ``unknown`` and only appear beside
     known ones. Null and blank texts, and texts without a known sentence, have no row.
     """
-    sentences = F.split(F.regexp_replace("text", r"\s+", " "), r"(?i)(?<=[.!?:;])(?<!spdx-license-identifier:)\s")
+    sentences = F.split("text", SENTENCE_END)
     telling = F.filter(F.transform(sentences, normalised), is_telling)
     found = (docs.where(is_telling(F.lower("text")))
-             .select("doc_id", F.transform(telling, sentence_identifier).alias("sentence_ids"))
+             .select("doc_id", F.flatten(F.transform(telling, phrase_identifiers)).alias("sentence_ids"))
              .where(F.exists("sentence_ids", lambda i: i != "unknown"))
              .withColumn("match", match_rules(F.col("sentence_ids"))))
     rest = F.filter(F.split("match.rest", r"[ |]+"), lambda i: i != "")
