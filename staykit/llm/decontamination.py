@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staykit.llm.common import as_bytes, words_of
+from staykit.llm.common import as_bytes, free_names, words_of
 
 ITEMS_PER_BLOCK = 5_000
 BYTES_PER_BLOCK = 32 << 20
@@ -190,7 +190,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **options: float) ->
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item, columns unchanged."""
-    kept = docs
+    kept, (found,) = docs, free_names(docs, "found")
     for column in found_items(benchmark, **options):
-        kept = kept.withColumn("_found", column).where(F.size("_found.items") == 0).select(*docs.columns)
+        kept = kept.withColumn(found, column).where(F.size(F.col(found)["items"]) == 0).select(*docs.columns)
     return kept

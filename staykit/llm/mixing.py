@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staykit.llm.common import WORD, stored
+from staykit.llm.common import WORD, free_names, stored
 
 CYCLE = (5, 2, 1)
 
@@ -101,10 +101,11 @@ def source_mix(docs: DataFrame, weights: DataFrame | None = None, share: float =
 def mix_documents(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, most: float = 2.0,
                   seed: int = 7) -> DataFrame:
     """The mixed corpus: ``docs`` with each row repeated as :func:`source_mix` decides."""
+    rated, rate, key, copies, copy = free_names(docs, "rated_source", "rate", "text_key", "copies", "copy")
     rates = stored(source_rates(word_counts(docs), weights, share, most).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate")), "source-rates")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumns({"_id": F.col("doc_id"), "_key": F.xxhash64("text")})
-            .withColumn("_copies", _copies(seed, "_id", "_key", "_rate")).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        F.col("source").alias(rated), F.col("rate").alias(rate)), "source-rates")
+    return (docs.join(rates, F.col("source").eqNullSafe(F.col(rated)))
+            .withColumn(key, F.xxhash64("text"))
+            .withColumn(copies, _copies(seed, "doc_id", key, rate)).where(F.col(copies) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
             .select(*docs.columns))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staykit.llm.common import as_bytes, sorted_groups, stored, words_of
+from staykit.llm.common import as_bytes, free_names, sorted_groups, stored, words_of
 from staykit.llm.components import connected_components
 
 HASHES_AT_ONCE = 1 << 16
@@ -160,9 +160,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one row left of each component of near-duplicates, columns unchanged."""
+    own_id, own_key, kept_id, kept_key = free_names(docs, "own_id", "own_key", "kept_id", "kept_key")
     kept = near_duplicates(docs, shingle_words, max_bits).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": F.xxhash64("text")})
-    return (keyed.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")),
-                       "left_semi")
-            .dropDuplicates(["_id", "_key"]).select(*docs.columns))
+        F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct()
+    keyed = docs.withColumns({own_id: F.col("doc_id").cast("long"), own_key: F.xxhash64("text")})
+    same = F.col(own_id).eqNullSafe(F.col(kept_id)) & (F.col(own_key) == F.col(kept_key))
+    return keyed.join(kept, same, "left_semi").dropDuplicates([own_id, own_key]).select(*docs.columns)

@@ -41,6 +41,7 @@ for _i, _chars in enumerate((bytes(range(97, 123)), bytes(range(65, 91)), b"0123
     for _c in _chars:
         CLASS_OF[_c] = _i
 CHAR_BINS = 8
+TEXTS_AT_ONCE = 256  # texts whose histograms are held together
 LIST_WORDS, LEAST_SHARE = 25, 0.002  # common words of a language, and the least share of its words that each makes up
 
 
@@ -97,7 +98,7 @@ def is_prose(made: np.ndarray) -> bool:
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each histogram in ``p`` (rows) to each in ``q`` (columns)."""
-    at_once = max(1, 4_000_000 // max(1, q.size))  # so that many languages don't fill the memory
+    at_once = max(1, 1_000_000 // max(1, q.size))  # so that many languages don't fill the memory
     if len(p) > at_once:
         return np.concatenate([js_distance(p[i:i + at_once], q) for i in range(0, len(p), at_once)])
     p = (p / np.maximum(p.sum(axis=1, keepdims=True), 1))[:, None, :]
@@ -165,14 +166,21 @@ def quality_of(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
 
     @F.pandas_udf(VERDICT)
     def judged(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        split = [words_of(t) for t in texts]
-        out = pd.DataFrame([(len(w), *text_statistics(t, w)) for t, w in zip(texts, split)],
-                           columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
+        return pd.concat([judge(texts[i:i + TEXTS_AT_ONCE], langs[i:i + TEXTS_AT_ONCE])
+                          for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE)], ignore_index=True)
+
+    def judge(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        made = np.zeros((len(texts), CHAR_BINS + len(common) + 1), np.int64)
+        counts = []
+        for at, text in enumerate(texts):  # the words of one text at a time, never of all
+            words = words_of(text)
+            counts.append((len(words), *text_statistics(text, words)))
+            made[at] = histograms(text, words, common)
+        out = pd.DataFrame(counts, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
         out["char_js"], out["word_js"] = None, None
         out["base_failed"] = (out.n_words < min_words) | (out.n_repeat_words > max_repeated * out.n_words)
         out["kept"] = ~out.base_failed
         if len(table) and len(out):
-            made = np.array([histograms(t, w, common) for t, w in zip(texts, split)])
             by_chars = js_distance(made[:, :CHAR_BINS], table[:, :CHAR_BINS])
             by_terms = js_distance(made[:, CHAR_BINS:], table[:, CHAR_BINS:])
             root = np.sqrt(np.maximum(out.n_words.to_numpy(), 1))[:, None]

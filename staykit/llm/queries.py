@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.llm import chat, decontamination, language_id, language_model, licenses, mixing, near_duplicates, \
-    passages, quality, sharding
+from staykit.llm import chat, decontamination, divergence, language_id, language_model, licenses, mixing, \
+    near_duplicates, passages, phrases, quality, sharding, shingle_join
 from staykit.llm.common import read_table
 
 
@@ -83,3 +83,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     learnt = language_id.learn_languages(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(docs, learnt).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's vocabulary differs from the other sources' of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"), min_docs=10, top_terms=10)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, folder, "documents"), min_count=100, most_words=5, top=2000)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by nine tenths or more of their three-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"), shingle_words=3, percent=90)
