@@ -12,14 +12,16 @@ written before the next stage reads it. All stages but the last keep the columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staykit.llm import decontamination, mixing, near_duplicates, quality, sharding
-from staykit.llm.common import read_table, stored
+from staykit.llm.common import free_names, read_table, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.withColumn("_quality", quality.quality_of(docs)).where("_quality.kept").select(*docs.columns)
+    (verdict,) = free_names(docs, "quality")
+    return docs.withColumn(verdict, quality.quality_of(docs)).where(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
