@@ -16,6 +16,10 @@ Merging a window of newly loaded events ``[since, until)``:
    features and stage the rewritten buckets beside the store;
 4. overwrite just those bucket partitions (dynamic partition overwrite).
 
+:func:`merge_changes` also takes the current stays and outcomes. Stays that are new
+to the store enter with all their events, however old; corrected stays take their new
+values and keep their state; withdrawn stays leave.
+
 Reading the store prunes partitions, so untouched buckets are neither read
 nor rewritten. The bucket count is fixed when a store is built (by default
 one bucket per ``ROWS_PER_BUCKET`` stays) and recorded in every row, so
@@ -44,6 +48,7 @@ from staykit.plans.features import outcome_choice
 from staykit.plans.prediction import PREDICTION_INSTRUCTION, REPORT_COLUMNS, prediction_prompts, \
     predict_and_score
 from staykit.operators.scoring import stay_labels
+from staykit.session import work_folder
 from staykit.sources.catalog import path_exists, read_sources
 from staykit.sources.schemas import (
     CRITICAL_LABS,
@@ -106,6 +111,19 @@ def _store_rows(base: DataFrame, labs: DataFrame, vitals: DataFrame, loaded_thro
                      bucket_of(F.col(key), n_buckets).alias("bucket"))
 
 
+def _old_states(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The lab and vital state that store rows hold."""
+    labs = rows.where(F.col("lab_count").isNotNull()).select(key, "lab_count", *[f"has_{k}" for k in CRITICAL_LABS])
+    return labs, rows.select(key, *SUM_COLUMNS, *[f"{m}_max" for m in VITAL_MEASURES])
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """A table that several steps read, written to the shared work folder."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _write_whole(rows: DataFrame, path: str) -> None:
     """Writes a full build; buckets of an earlier build do not survive."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -168,7 +186,91 @@ def build_store(spark: SparkSession, path: str, stays: DataFrame, outcomes: Data
 
 def read_store_features(spark: SparkSession, path: str) -> DataFrame:
     """The feature table held in a store (twenty columns)."""
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return stored_rows(spark, path).select(*FEATURE_COLUMNS)
+
+
+def stored_rows(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
+    """The stays of a store with their state; a bucket whose stays all left holds one row without a key."""
+    return spark.read.parquet(path).where(F.col(key).isNotNull())
+
+
+def stay_differences(stored: DataFrame, stays: DataFrame, outcomes: DataFrame, key: str = KEY) -> DataFrame:
+    """``key, change, now``: stays that are ``new``, ``corrected`` or ``withdrawn`` since ``stored`` was built.
+
+    ``now`` holds the current entity and outcome columns, null for a withdrawn stay.
+    """
+    columns = [c for c in (*STAY_COLUMNS, "actualicumortality", "actualiculos") if c != key]
+    current = stays.select(*STAY_COLUMNS).join(outcome_choice(outcomes, key), key, "left")
+    both = current.select(key, F.struct(*columns).alias("now")).join(
+        stored.select(key, F.struct(*columns).alias("was")), key, "full")
+    change = (F.when(F.col("was").isNull(), "new").when(F.col("now").isNull(), "withdrawn")
+              .when(~F.col("now").eqNullSafe(F.col("was")), "corrected"))
+    return both.withColumn("change", change).where("change is not null").select(key, "change", "now")
+
+
+def current_base(old: DataFrame, changes: DataFrame, *carried: str, key: str = KEY) -> DataFrame:
+    """Entity, outcome and ``carried`` columns of stored rows after ``changes``; carried ones are null for new stays."""
+    columns = [c for c in (*STAY_COLUMNS, "actualicumortality", "actualiculos") if c != key]
+    merged = old.select(key, F.struct(*columns).alias("was"), *carried).join(changes, key, "full")
+    return merged.where("change is null or change <> 'withdrawn'").withColumn(
+        "row", F.coalesce("now", "was")).select(key, "row.*", *carried)
+
+
+def emptied_buckets(touched: DataFrame, rows: DataFrame, n_buckets: int) -> DataFrame:
+    """One row without a key for each touched bucket that ``rows`` leaves empty, so that its old rows are replaced."""
+    gone = (touched.join(rows.select("bucket").distinct(), "bucket", "left_anti")
+            .withColumn("bucket_count", F.lit(n_buckets)))
+    return gone.select(*[F.col(f.name) if f.name in gone.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in rows.schema.fields])
+
+
+def merge_changes(spark: SparkSession, path: str, stays: DataFrame, outcomes: DataFrame, labs: DataFrame,
+                  vitals: DataFrame, until: str | None = None, key: str = KEY) -> DataFrame:
+    """Brings the store up to date with all five sources as they are now and returns its features.
+
+    ``labs`` and ``vitals`` are the whole feeds. Of stays in the store only events that
+    their bucket does not hold yet are read; of new stays, all loaded before ``until``.
+    Safe to run again and after a stop part way through.
+    """
+    finish_rewrites(spark, path)
+    n_buckets = stored_bucket_count(spark, path)
+    merged = written_once(spark.read.parquet(path).groupBy("bucket").agg(F.max("loaded_through").alias("done")), "merged")
+    stored = stored_rows(spark, path, key)
+    changes = written_once(stay_differences(stored, stays, outcomes, key), "stay_changes")
+    new = changes.where("change = 'new'").select(key)
+    any_new, oldest = not new.isEmpty(), F.lit(merged.agg(F.min("done")).first()[0])
+
+    def arrived(events: DataFrame) -> DataFrame:
+        """Events that the store lacks: recent ones of its stays and all of new stays."""
+        events = events.where(F.col("loadedat") < _as_timestamp(until))
+        recent = (events.where(F.col("loadedat") >= oldest).withColumn("bucket", bucket_of(F.col(key), n_buckets))
+                  .join(merged, "bucket").where(F.col("loadedat") >= F.col("done")).select(*events.columns))
+        if not any_new:
+            return recent
+        return recent.join(new, key, "left_anti").unionByName(events.join(new, key, "left_semi"))
+
+    labs_delta = written_once(lab_state(arrived(labs), key), "new_lab_state")
+    vitals_delta = written_once(vital_state(arrived(vitals), key), "new_vital_state")
+    touched = (changes.select(key).unionByName(labs_delta.select(key)).unionByName(vitals_delta.select(key))
+               .where(F.col(key).isNotNull()).select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct())
+    if touched.isEmpty():
+        return read_store_features(spark, path)
+    if until:
+        end = _as_timestamp(until)
+    else:  # just after the last event, so that later ones are still to come
+        last = labs.select("loadedat").unionByName(vitals.select("loadedat")).where(F.col("loadedat") >= oldest)
+        end = F.lit(last.agg(F.max("loadedat")).first()[0]) + F.expr("INTERVAL 0.000001 SECOND")
+
+    old = stored.join(touched, "bucket", "left_semi")
+    old_labs, old_vitals = _old_states(old, key)
+    base = (current_base(old, changes, "changes_through", key=key)
+            .withColumn("bucket", bucket_of(F.col(key), n_buckets)).join(merged, "bucket", "left").drop("bucket"))
+    rows = _store_rows(base, merge_lab_state(old_labs.unionByName(labs_delta), key),
+                       merge_vital_state(old_vitals.unionByName(vitals_delta), key),
+                       F.greatest("done", end), n_buckets, key, F.coalesce("changes_through", F.lit(-1)))
+    rows = written_once(rows, "merged_stays")
+    rewrite_buckets(spark, path, rows.unionByName(emptied_buckets(touched, rows, n_buckets)))
+    return read_store_features(spark, path)
 
 
 def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals: DataFrame,
@@ -181,8 +283,8 @@ def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals
     """
     finish_rewrites(spark, path)
     n_buckets = stored_bucket_count(spark, path)
-    stored = spark.read.parquet(path)
-    merged = stored.groupBy("bucket").agg(F.max("loaded_through").alias("done"))
+    stored = stored_rows(spark, path, key)
+    merged = spark.read.parquet(path).groupBy("bucket").agg(F.max("loaded_through").alias("done"))
 
     def unmerged(events: DataFrame) -> DataFrame:
         """Events of the window that their bucket does not hold yet."""
@@ -201,9 +303,7 @@ def merge_events(spark: SparkSession, path: str, new_labs: DataFrame, new_vitals
                .select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct())
     old = stored.join(touched, "bucket", "left_semi")
 
-    old_labs = old.where(F.col("lab_count").isNotNull()).select(
-        key, "lab_count", *[f"has_{k}" for k in CRITICAL_LABS])
-    old_vitals = old.select(key, *SUM_COLUMNS, *[f"{m}_max" for m in VITAL_MEASURES])
+    old_labs, old_vitals = _old_states(old, key)
     labs = merge_lab_state(old_labs.unionByName(labs_delta), key)
     vitals = merge_vital_state(old_vitals.unionByName(vitals_delta), key)
     base = old.select(*STAY_COLUMNS, "actualicumortality", "actualiculos")
@@ -237,8 +337,9 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     n_buckets = stored_bucket_count(spark, path)
     prompts = prediction_prompts(masked.select(*MASKED_COLUMNS), instruction, key)
     stored = spark.read.parquet(path)
-    changed = prompts.join(stored.select(key, F.col("prompt").alias("__old")), key, "left") \
-        .where(F.col("__old").isNull() | (F.col("__old") != F.col("prompt"))).select(key, "prompt")
+    changed = written_once(
+        prompts.join(stored.select(key, F.col("prompt").alias("__old")), key, "left")
+        .where(F.col("__old").isNull() | (F.col("__old") != F.col("prompt"))).select(key, "prompt"), "changed_prompts")
 
     done = (spark.read.parquet(replies_path).select(key, "prompt")
             if path_exists(spark, f"{replies_path}/_SUCCESS") else None)
@@ -258,22 +359,21 @@ def merge_report(spark: SparkSession, path: str, masked: DataFrame, labels: Data
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
-def merge_new_events_job(spark: SparkSession, source_dir: str, store_path: str, since: str,
-                         until: str | None = None) -> DataFrame:
-    """Merges the lab and vital rows loaded in ``[since, until)`` into a stored feature table."""
-    src = read_sources(spark, source_dir, ("lab_results", "vital_signs"))
-    return merge_events(spark, store_path, src["lab_results"], src["vital_signs"], since, until)
+def merge_changes_job(spark: SparkSession, source_dir: str, store_path: str, until: str | None = None) -> DataFrame:
+    """Merges new, corrected and withdrawn stays, and events loaded before ``until``, into a stored feature table."""
+    src = read_sources(spark, source_dir, ("stays", "stay_outcomes", "lab_results", "vital_signs"))
+    return merge_changes(spark, store_path, *src.values(), until)
 
 
 def refresh_predictions_job(spark: SparkSession, source_dir: str, store_path: str,
                             report_path: str, replies_path: str, model: Callable[[str], str],
-                            since: str, until: str | None = None) -> DataFrame:
-    """Merges new events into the store, then re-predicts only stays whose prompt changed."""
-    features = merge_new_events_job(spark, source_dir, store_path, since, until)
+                            until: str | None = None) -> DataFrame:
+    """Merges what changed into the store, then re-predicts only stays whose prompt changed."""
+    features = merge_changes_job(spark, source_dir, store_path, until)
     src = read_sources(spark, source_dir, ("stays", "stay_outcomes"))
     labels = stay_labels(src["stays"], src["stay_outcomes"])
     return merge_report(spark, report_path, features, labels, model, replies_path)
 
 
-__all__ = ["bucket_of", "build_store", "read_store_features", "merge_events", "build_report",
+__all__ = ["bucket_of", "build_store", "read_store_features", "merge_changes", "merge_events", "build_report",
            "merge_report"]

@@ -18,6 +18,10 @@ is the whole state). Compaction folds pending changes into the touched
 store buckets once, raises their watermark and notes the last batch it
 folded. It is idempotent and deletes nothing: later reads skip the batches
 that a finished compaction has folded.
+
+At every start the store takes the current stays and outcomes. The change log
+also holds the totals of stays that the store lacked when their events came, so a
+new stay enters with all its events.
 """
 
 from __future__ import annotations
@@ -37,10 +41,15 @@ from staykit.plans.upsert import (
     _store_rows,
     bucket_count_for,
     bucket_of,
+    current_base,
+    emptied_buckets,
     finish_rewrites,
+    stay_differences,
     stored_bucket_count,
+    stored_rows,
     read_store_features,
     rewrite_buckets,
+    written_once,
 )
 from staykit.sources.catalog import path_exists
 from staykit.sources.schemas import CRITICAL_LABS, FEATURE_COLUMNS, KEY, STAY_COLUMNS, VITAL_MEASURES
@@ -141,6 +150,27 @@ def pending_changes(spark: SparkSession, store_path: str, stored: DataFrame,
             .where(F.col("batch_id") > F.col("changes_through")).drop("changes_through"))
 
 
+def refresh_stays(spark: SparkSession, store_path: str, stays: DataFrame, outcomes: DataFrame, key: str = KEY) -> None:
+    """Takes new, corrected and withdrawn stays into the store; new ones with their latest streamed totals."""
+    finish_rewrites(spark, store_path)
+    stored, n_buckets = stored_rows(spark, store_path, key), stored_bucket_count(spark, store_path)
+    changes = written_once(stay_differences(stored, stays, outcomes, key), "stay_changes")
+    if changes.isEmpty():
+        return
+    touched = changes.select(bucket_of(F.col(key), n_buckets).alias("bucket")).distinct()
+    old = stored.join(touched, "bucket", "left_semi")
+    states = old.select(key, *LAB_COLUMNS, *VITAL_COLUMNS, "changes_through")
+    if path_exists(spark, changes_path(store_path)):
+        new = changes.where("change = 'new'").select(key)
+        latest = latest_per_group(spark.read.parquet(changes_path(store_path)).join(new, key, "left_semi"), [key], ["batch_id"])
+        states = states.unionByName(latest.withColumnRenamed("batch_id", "changes_through").select(*states.columns))
+    base = current_base(old, changes, key=key).join(states.select(key, "changes_through"), key, "left")
+    rows = written_once(_store_rows(
+        base, states.select(key, *LAB_COLUMNS), states.select(key, *VITAL_COLUMNS), F.lit(_EMPTY).cast("timestamp"),
+        n_buckets, key, F.coalesce("changes_through", F.lit(-1))), "merged_stays")
+    rewrite_buckets(spark, store_path, rows.unionByName(emptied_buckets(touched, rows, n_buckets)))
+
+
 def _with_changes(stored: DataFrame, latest: DataFrame, n_buckets: int, key: str,
                   changes_through: Column | None) -> DataFrame:
     """Store rows of the changed stays, rebuilt from their latest totals."""
@@ -152,7 +182,7 @@ def _with_changes(stored: DataFrame, latest: DataFrame, n_buckets: int, key: str
 
 def current_features(spark: SparkSession, store_path: str, key: str = KEY) -> DataFrame:
     """The store's feature table with all streamed changes applied (no rewrite)."""
-    stored = spark.read.parquet(store_path)
+    stored = stored_rows(spark, store_path, key)
     latest = pending_changes(spark, store_path, stored, key)
     if latest is None:
         return stored.select(*FEATURE_COLUMNS)
@@ -164,7 +194,7 @@ def current_features(spark: SparkSession, store_path: str, key: str = KEY) -> Da
 def compact_changes(spark: SparkSession, store_path: str, key: str = KEY) -> None:
     """Folds pending changes into the store, rewriting only the buckets they touch."""
     finish_rewrites(spark, store_path)
-    stored = spark.read.parquet(store_path)
+    stored = stored_rows(spark, store_path, key)
     latest = pending_changes(spark, store_path, stored, key)
     if latest is None:
         return
@@ -199,7 +229,10 @@ def run_feature_stream(spark: SparkSession, labs_stream: DataFrame, vitals_strea
     otherwise it runs until stopped. Restarting with the same checkpoint
     resumes where it left off.
     """
-    initialise_store(spark, store_path, stays, outcomes, n_buckets, key)
+    if path_exists(spark, store_path):
+        refresh_stays(spark, store_path, stays, outcomes, key)
+    else:
+        initialise_store(spark, store_path, stays, outcomes, n_buckets, key)
     totals = running_state(event_partials(labs_stream, vitals_stream, key), key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Predicting mortality for stays as they arrive, calling the model once per stay.
 
-Event summaries and labels come from static tables, written once per run.
+Event summaries and labels come from static tables, summarised anew at every
+start, so stays that arrive after a restart get the events of that time.
 Each micro-batch of new stays is joined with them, masked, rendered to
 prompts and sent to the model inside ``foreachBatch``. Before calling, the
 batch is anti-joined with the stays already in the report, so a batch
@@ -23,36 +24,32 @@ from staykit.operators.events import lab_state, vital_state
 from staykit.plans.features import assemble_features, outcome_choice
 from staykit.plans.prediction import PREDICTION_INSTRUCTION, REPORT_COLUMNS, prediction_prompts, \
     predict_and_score
+from staykit.plans.upsert import written_once
 from staykit.sources.catalog import path_exists
 from staykit.sources.schemas import KEY, MASKED_COLUMNS, STAY_COLUMNS
 
 
-def _written(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    if not path_exists(spark, f"{path}/_SUCCESS"):  # absent, or a write that was stopped
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_prediction_stream(spark: SparkSession, stays_stream: DataFrame, outcomes: DataFrame,
                           labs: DataFrame, vitals: DataFrame,
                           model: Callable[[str], str], report_path: str, checkpoint_path: str,
                           available_now: bool = True,
                           instruction: str = PREDICTION_INSTRUCTION, key: str = KEY) -> StreamingQuery:
     """Starts the stream appending report rows for newly arrived stays."""
-    lab_summary = _written(spark, f"{checkpoint_path}/lab_state", lambda: lab_state(labs, key))
-    vital_summary = _written(spark, f"{checkpoint_path}/vital_state", lambda: vital_state(vitals, key))
-    says_death = _written(spark, f"{checkpoint_path}/outcome_flags", lambda: outcome_choice(
-        outcomes, key).select(key, keyword_flag(F.col("actualicumortality"), "expired").alias("__death")))
+    lab_summary = written_once(lab_state(labs, key), "lab_state")
+    vital_summary = written_once(vital_state(vitals, key), "vital_state")
+    says_death = written_once(outcome_choice(outcomes, key).select(
+        key, keyword_flag(F.col("actualicumortality"), "expired").alias("__death")), "outcome_flags")
 
     def predict(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         arrived = batch.select(*STAY_COLUMNS).dropDuplicates([key])
         if path_exists(session, f"{report_path}/_SUCCESS"):
             arrived = arrived.join(session.read.parquet(report_path).select(key), key, "left_anti")
+        arrived = written_once(arrived, "arrived_stays")
         labels = arrived.select(key).join(says_death, key, "left").select(
             key, F.when(F.col("__death"), F.lit(EXPIRED)).otherwise(F.lit(SURVIVED)).alias("label"))
-        masked = assemble_features(arrived, None, lab_summary, vital_summary, key=key) \
-            .select(*MASKED_COLUMNS)
+        lab_rows, vital_rows = (s.join(arrived.select(key), key, "left_semi") for s in (lab_summary, vital_summary))
+        masked = assemble_features(arrived, None, lab_rows, vital_rows, key=key).select(*MASKED_COLUMNS)
         report = predict_and_score(prediction_prompts(masked, instruction, key), labels, model, key)
         report.select(*REPORT_COLUMNS).write.mode("append").parquet(report_path)
 

@@ -1,8 +1,8 @@
 """Scoring model replies as they arrive.
 
 The reply stream is joined with the stays' true labels (a static table,
-materialised once per run so each micro-batch reads a small file rather
-than recomputing labels) and written with the file sink, whose commit log
+written anew at every start, so that each micro-batch reads a small table and
+replies after a restart meet the outcomes of that time) and written with the file sink, whose commit log
 makes each reply appear exactly once across stops and restarts.
 """
 
@@ -12,21 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staykit.operators.scoring import score_replies, stay_labels
-from staykit.sources.catalog import path_exists
-
-
-def materialise_labels(spark: SparkSession, stays: DataFrame, outcomes: DataFrame, path: str) -> DataFrame:
-    """Writes the stay labels once (if absent) and returns them read back."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):  # absent, or a write that was stopped
-        stay_labels(stays, outcomes).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from staykit.plans.upsert import written_once
 
 
 def run_scoring_stream(spark: SparkSession, replies_stream: DataFrame, stays: DataFrame,
                        outcomes: DataFrame, output_path: str, checkpoint_path: str,
                        available_now: bool = True) -> StreamingQuery:
     """Starts the stream appending scored replies to ``output_path``."""
-    labels = materialise_labels(spark, stays, outcomes, f"{checkpoint_path}/labels")
+    labels = written_once(stay_labels(stays, outcomes), "stay_labels")
     scored = score_replies(replies_stream, labels)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint_path}/query")

@@ -53,6 +53,50 @@ def test_open_ended_merges_leave_room_for_later_events(spark, src, expected, tmp
     assert _rows(upsert.merge_events(spark, path, src["lab_results"], src["vital_signs"], EARLY)) == expected
 
 
+@pytest.fixture(scope="module")
+def earlier(spark, src):
+    """Stays before some came, some were corrected and some withdrawn; the ones that will go are alone in their bucket."""
+    gone = spark.createDataFrame([(10 ** 12 + i,) for i in range(9)], "patientunitstayid long")
+    known = src["stays"].where("patientunitstayid % 3 <> 0").withColumn(
+        "age", F.when(F.col("patientunitstayid") % 2 == 1, F.col("age")))
+    return known.unionByName(gone, allowMissingColumns=True)
+
+
+@pytest.mark.parametrize("n_buckets", [4, 64])
+def test_new_corrected_and_withdrawn_stays_are_merged(spark, src, tmp_path, monkeypatch, earlier, n_buckets):
+    path, now = str(tmp_path / "store"), list(src.values())
+    if n_buckets == 64:  # few stays to a bucket, so that some buckets become empty
+        earlier = earlier.where("patientunitstayid % 10 < 2 or age is null")
+        now[0] = now[0].where("patientunitstayid % 10 < 2")
+    want = normalised(build_stay_features(*now).collect())
+    upsert.build_store(spark, path, earlier, src["stay_outcomes"].where("recordedat < '2025-03-01'"),
+                       _before(src["lab_results"], EARLY), _before(src["vital_signs"], EARLY), EARLY, n_buckets)
+    sources = (now[0], now[1], src["lab_results"], src["vital_signs"])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_apply_rewrite", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.merge_changes(spark, path, *sources, until=MIDDLE)
+    assert normalised(upsert.merge_changes(spark, path, *sources).collect()) == want
+    assert normalised(upsert.merge_changes(spark, path, *sources).collect()) == want
+
+
+def test_streamed_store_takes_new_stays_with_their_earlier_events(spark, src, tmp_path, earlier):
+    path = str(tmp_path / "store")
+    initialise_store(spark, path, earlier, src["stay_outcomes"], 4)
+    for batch, end in enumerate((EARLY, upsert.OPEN_END)):
+        events = features_stream.event_partials(_before(src["lab_results"], end), _before(src["vital_signs"], end))
+        features_stream.write_changes(features_stream.running_state(events), path, batch)
+        features_stream.compact_changes(spark, path)
+    for _ in range(2):
+        features_stream.refresh_stays(spark, path, src["stays"], src["stay_outcomes"])
+        got = features_stream.current_features(spark, path)
+        assert normalised(got.collect()) == normalised(build_stay_features(**src).collect())
+
+
 def test_rebuild_with_fewer_buckets_keeps_one_row_per_stay(spark, src, tmp_path):
     path = str(tmp_path / "store")
     _build(spark, src, path, EARLY, 8)
