@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staykit.functions.replies import UNKNOWN
 from staykit.operators import model_audit
+from staykit.operators.intervals import accuracy_intervals
 from staykit.operators.scoring import (
     accuracy_by_model,
     confusion_by_model,
@@ -51,6 +54,16 @@ def prediction_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     return accuracy_by_model(_scored_latest(spark, source_dir))
 
 
+def model_accuracy_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's accuracy, and any two models' difference, with a 95% bootstrap interval.
+
+    Stays whose outcome rows disagree on death are left out, as either answer could count as right.
+    """
+    conflicts = outcome_conflicts(read_source(spark, source_dir, "stay_outcomes"))
+    scored = _scored_latest(spark, source_dir).where(F.col("actual") != UNKNOWN)
+    return accuracy_intervals(scored.join(conflicts, KEY, "left_anti"))
+
+
 def prediction_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-model confusion counts over latest replies."""
     return confusion_by_model(_scored_latest(spark, source_dir))
