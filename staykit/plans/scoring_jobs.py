@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from staykit.functions.replies import UNKNOWN
 from staykit.operators import model_audit
+from staykit.operators.calibration import calibrate, severity_scores
 from staykit.operators.intervals import accuracy_intervals
+from staykit.operators.lab_context import known_lab_values
 from staykit.operators.scoring import (
     accuracy_by_model,
     confusion_by_model,
@@ -64,6 +66,18 @@ def model_accuracy_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return accuracy_intervals(scored.join(conflicts, KEY, "left_anti"))
 
 
+def calibrated_death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stay's predicted ICU mortality as a calibrated probability of death."""
+    stays = read_source(spark, source_dir, "stays").select(KEY)
+    return calibrate(severity_scores(read_source(spark, source_dir, "stay_outcomes")).join(stays, KEY, "left_semi"))
+
+
+def reply_lab_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Beside every model reply, the critical lab values that were known when it was given."""
+    return known_lab_values(read_source(spark, source_dir, "prediction_replies"),
+                            read_source(spark, source_dir, "lab_results"), "replyid", "repliedat")
+
+
 def prediction_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-model confusion counts over latest replies."""
     return confusion_by_model(_scored_latest(spark, source_dir))
