@@ -163,7 +163,20 @@ def filter_predicate(df: DataFrame, column: str, operator: str, value: Any) -> C
 
 
 def filter_rows(df: DataFrame, column: str, operator: str, value: Any) -> DataFrame:
-    """Rows of ``df`` passing one typed filter request."""
+    """Rows of ``df`` passing one typed filter request.
+
+    For ``in``, a list of any length may also be given as a DataFrame, whose first column
+    holds the values. It is joined, so none of it reaches the driver.
+    """
+    if operator == "in" and isinstance(value, DataFrame):
+        if column not in df.columns:
+            raise FilterError("unknown_column", f"column {column!r} not found")
+        listed, data_type = value.schema.fields[0], df.schema[column].dataType
+        if isinstance(data_type, T.NumericType) != isinstance(listed.dataType, T.NumericType) or (
+                not isinstance(data_type, T.NumericType) and data_type != listed.dataType):
+            return df.limit(0)  # values of another type equal none, as in a list
+        elements = value.select(F.col(listed.name).alias("__listed"))
+        return df.join(elements, F.col(column) == F.col("__listed"), "left_semi")
     return df.filter(filter_predicate(df, column, operator, value))
 
 

@@ -23,6 +23,18 @@ def scored_outcomes(outcomes: DataFrame, key: str = KEY) -> DataFrame:
     return usable.groupBy(key).agg(latest.alias("o")).select(key, "o.score", "o.died")
 
 
+def hospital_mortality_ratios(stays: DataFrame, outcomes: DataFrame, key: str = KEY) -> DataFrame:
+    """Per hospital, its ICU deaths against the number that its patients' severity scores predict.
+
+    Stays without a known outcome and a score don't count; a hospital without others has a null ratio.
+    """
+    known = stays.select(key, "hospitalid").join(scored_outcomes(outcomes, key), key, "left")
+    totals = known.groupBy("hospitalid").agg(
+        F.count("score").alias("stays"), F.count_if("died").alias("deaths"),
+        F.coalesce(F.sum("score"), F.lit(0.0)).alias("expected"))
+    return totals.withColumn("ratio", F.when(F.col("expected") > 0, F.col("deaths") / F.col("expected")))
+
+
 def models_against_severity_score(replies: DataFrame, stays: DataFrame, outcomes: DataFrame,
                                   key: str = KEY) -> DataFrame:
     """Per model, how well it and the severity score rank deaths above survivors on the same stays.

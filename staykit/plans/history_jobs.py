@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staykit.operators import readings
+from staykit.operators.history import patient_history
+from staykit.operators.shifts import level_shifts
 from staykit.plans import landmarks, neighbours
 from staykit.plans.feature_jobs import masked_feature_table, write_table
 from staykit.session import work_folder
@@ -16,6 +18,28 @@ def critical_lab_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return readings.critical_lab_values(read_source(spark, source_dir, "lab_results"))
 
 
+def heart_rate_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each stay's heart rate moved to a new level: its stretches of steady heart rate."""
+    return level_shifts(read_source(spark, source_dir, "vital_signs"))
+
+
+def patient_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each patient's earlier stays tell at admission."""
+    return patient_history(read_source(spark, source_dir, "stays"))
+
+
+PATIENT_HISTORY_FEATURES_SQL = """
+WITH ends AS (SELECT *, unitadmittime + to_minutes(unitdischargeoffset) AS ended FROM stays)
+SELECT s.patientunitstayid, count(e.patientunitstayid) AS earlier_stays,
+       count(*) FILTER (e.ended <= s.unitadmittime) AS finished_stays,
+       arg_max(e.patientunitstayid, (e.ended, e.patientunitstayid)) FILTER (e.ended <= s.unitadmittime) AS last_stayid,
+       (epoch_us(any_value(s.unitadmittime)) - epoch_us(max(e.ended) FILTER (e.ended <= s.unitadmittime))) / 3.6e9 AS hours_since_last,
+       coalesce(sum(e.unitdischargeoffset) FILTER (e.ended <= s.unitadmittime), 0)::BIGINT AS finished_minutes
+FROM stays s LEFT JOIN ends e ON e.uniquepid = s.uniquepid AND e.unitadmittime < s.unitadmittime
+GROUP BY s.patientunitstayid
+"""
+
+
 def hourly_vitals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the hourly series of each stay's vital signs."""
     return write_table(readings.hourly_vitals(read_source(spark, source_dir, "vital_signs")),

@@ -72,6 +72,39 @@ def calibrated_death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return calibrate(severity_scores(read_source(spark, source_dir, "stay_outcomes")).join(stays, KEY, "left_semi"))
 
 
+def hospital_mortality_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hospital's ICU deaths against the number that severity scores predict."""
+    return model_audit.hospital_mortality_ratios(read_source(spark, source_dir, "stays"),
+                                                 read_source(spark, source_dir, "stay_outcomes"))
+
+
+HOSPITAL_MORTALITY_RATIOS_SQL = """
+WITH scored AS (
+  SELECT s.hospitalid, o.predictedicumortality AS score, lower(o.actualicumortality) LIKE '%expired%' AS died
+  FROM stays s LEFT JOIN stay_outcomes o ON o.patientunitstayid = s.patientunitstayid
+   AND o.actualicumortality IS NOT NULL AND o.predictedicumortality BETWEEN 0 AND 1
+  QUALIFY row_number() OVER (PARTITION BY s.patientunitstayid ORDER BY o.recordedat DESC, score DESC, died DESC) = 1)
+SELECT hospitalid, count(score) AS stays, count(*) FILTER (died) AS deaths, coalesce(sum(score), 0) AS expected,
+       count(*) FILTER (died) / nullif(coalesce(sum(score), 0), 0) AS ratio
+FROM scored GROUP BY hospitalid
+"""
+
+REPLY_LAB_CONTEXT_SQL = """
+WITH known AS (
+  SELECT r.replyid, l.labid, max_by({'name': lower(l.labname), 'result': l.labresult, 'at': l.labresulttime}, l.loadedat) AS row
+  FROM prediction_replies r JOIN lab_results l
+    ON l.patientunitstayid = r.patientunitstayid AND l.loadedat <= r.repliedat
+  GROUP BY ALL),
+tests AS (SELECT unnest(['wbc', 'creatinine', 'lactate', 'bilirubin', 'glucose']) AS test),
+latest AS (
+  SELECT replyid, test, row.result AS value, row.at AS drawn_at FROM known JOIN tests ON contains(row.name, test)
+  WHERE isfinite(row.result)
+  QUALIFY row_number() OVER (PARTITION BY replyid, test ORDER BY row.at DESC, labid DESC) = 1)
+SELECT r.replyid, t.test, r.patientunitstayid, l.value, l.drawn_at
+FROM prediction_replies r CROSS JOIN tests t LEFT JOIN latest l ON l.replyid = r.replyid AND l.test = t.test
+"""
+
+
 def reply_lab_context(spark: SparkSession, source_dir: str) -> DataFrame:
     """Beside every model reply, the critical lab values that were known when it was given."""
     return known_lab_values(read_source(spark, source_dir, "prediction_replies"),

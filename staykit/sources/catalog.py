@@ -43,23 +43,26 @@ def missing_sources(spark: SparkSession, folder: str, names: Iterable[str],
     return [n for n in names if not path_exists(spark, source_path(folder, n, fmt))]
 
 
-def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one source with its declared schema."""
+def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Reads one source with its declared schema.
+
+    Turn ``multi_line`` off for CSV without line breaks inside fields, so that large files are split.
+    """
     schema = SOURCE_SCHEMAS[name]
     path = source_path(folder, name, fmt)
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, multi_line)
     return spark.read.schema(schema).parquet(path)
 
 
 def read_sources(spark: SparkSession, folder: str, names: Iterable[str],
-                 fmt: str = "parquet") -> dict[str, DataFrame]:
+                 fmt: str = "parquet", multi_line: bool = True) -> dict[str, DataFrame]:
     """Reads every named source, or raises one error listing all missing ones."""
     names = list(names)
     missing = missing_sources(spark, folder, names, fmt)
     if missing:
         raise MissingSourcesError(missing, folder)
-    return {n: read_source(spark, folder, n, fmt) for n in names}
+    return {n: read_source(spark, folder, n, fmt, multi_line) for n in names}
 
 
 def source_inventory(spark: SparkSession, folder: str, names: Iterable[str],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from reply_rules import parse
 from rowcheck import assert_same_rows, duck, normalised
 from staykit.functions.replies import EXPIRED, SURVIVED
+from staykit.operators.history import patient_history
 from staykit.plans import feature_jobs, history_jobs, neighbours, scoring_jobs
 from staykit.plans.features import masked_features
+from staykit.sources.catalog import read_source
 from staykit.sources.schemas import CRITICAL_LABS, KEY, MASKED_COLUMNS
 
 
@@ -26,7 +28,10 @@ def folder(request):
 @pytest.mark.parametrize("job,sql", [
     (history_jobs.critical_lab_values, history_jobs.CRITICAL_LAB_VALUES_SQL),
     (history_jobs.hourly_vitals, history_jobs.HOURLY_VITALS_SQL),
-], ids=["critical_lab_values", "hourly_vitals"])
+    (history_jobs.patient_history_features, history_jobs.PATIENT_HISTORY_FEATURES_SQL),
+    (scoring_jobs.reply_lab_context, scoring_jobs.REPLY_LAB_CONTEXT_SQL),
+    (scoring_jobs.hospital_mortality_ratios, scoring_jobs.HOSPITAL_MORTALITY_RATIOS_SQL),
+], ids=["critical_lab_values", "hourly_vitals", "patient_history_features", "reply_lab_context", "hospital_mortality_ratios"])
 def test_matches_reference_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), duck(folder).execute(sql).fetchall())
 
@@ -99,3 +104,47 @@ def test_model_and_score_areas_match_all_pairs(spark, folder):
     want = [(m, len(v), sum(d for *_, d in v), area([(p, d) for p, _, d in v]), area([(s, d) for _, s, d in v]))
             for m, v in by_model.items()]
     assert_same_rows(scoring_jobs.models_against_severity_score(spark, folder), want)
+
+
+def test_heart_rate_shifts_equal_the_unpruned_search(spark, folder):
+    latest = {}
+    for r in read_source(spark, folder, "vital_signs").select("vitalperiodicid", "loadedat", KEY, "observationoffset", "heartrate").collect():
+        if r[0] not in latest or r[1] > latest[r[0]][1]:
+            latest[r[0]] = r
+    points = defaultdict(lambda: defaultdict(list))
+    for r in latest.values():
+        if r[4] is not None and math.isfinite(r[4]):
+            points[r[2]][r[3]].append(r[4])
+    stretches = defaultdict(list)
+    for r in history_jobs.heart_rate_shifts(spark, folder).collect():
+        stretches[r[KEY]].append(r)
+    assert stretches.keys() == points.keys()
+    for stay, at in points.items():
+        offsets, got = sorted(at), sorted(stretches[stay], key=lambda r: r.position)
+        values = np.array([np.mean(at[o]) for o in offsets])
+        first, cost = 0, 0.0
+        for i, r in enumerate(got, 1):
+            part = values[first:first + r.points]
+            assert (r.position, r.start_offset, r.end_offset) == (i, offsets[first], offsets[first + r.points - 1])
+            assert r.level == pytest.approx(part.mean())
+            cost += ((part - part.mean()) ** 2).sum() + 1000
+            first += r.points
+        assert first == len(values)
+        if len(values) <= 300:
+            least = [0.0]
+            sums, squares = np.append(0, values.cumsum()), np.append(0, (values ** 2).cumsum())
+            for end in range(1, len(values) + 1):
+                start = np.arange(end)
+                inside = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / (end - start)
+                least.append((np.array(least) + inside).min() + 1000)
+            assert cost == pytest.approx(least[-1])
+
+
+def test_history_counts_only_what_had_ended(spark):
+    day = datetime(2025, 1, 1)
+    rows = [(1, "a", day, 0), (2, "a", day, 60), (3, "a", day + timedelta(hours=1), None), (4, "a", day + timedelta(hours=2), -600),
+            (5, "a", day + timedelta(hours=3), 10), (6, "b", day, 5)]
+    made = spark.createDataFrame(rows, f"{KEY} long, uniquepid string, unitadmittime timestamp, unitdischargeoffset long")
+    assert sorted(map(tuple, patient_history(made).collect())) == [
+        (1, 0, 0, None, None, 0), (2, 0, 0, None, None, 0), (3, 2, 2, 2, 0.0, 60), (4, 3, 2, 2, 1.0, 60),
+        (5, 4, 3, 2, 2.0, -540), (6, 0, 0, None, None, 0)]
