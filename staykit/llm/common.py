@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,22 @@ def stored(df: DataFrame, name: str, **options: object) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slot_bitmap(slots: DataFrame, bits: int) -> np.ndarray:
+    """The values of column ``slot``, from 0 to ``2 ** bits - 1``, as a bitmap of ``2 ** bits`` bits."""
+    bitmap = np.zeros(max(4096, (1 << bits) // 8), np.uint8)
+    place = F.col("slot") + 1  # bitmap parts hold the places 1 to 32768, 32769 to 65536 and so on
+    for part in slots.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+        bitmap[(part["part"] - 1) * 4096:part["part"] * 4096] = np.frombuffer(part["bits"], np.uint8)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which ``slots`` are set in a bitmap."""
+    slots = slots.astype(np.int64)
+    return bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object, pa.Table]]:
     """Groups of equal ``key`` from batches sorted by it, one group in memory at a time."""
     held: list[pa.RecordBatch] = []

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staykit.llm.common import stored
+from staykit.llm.common import in_bitmap, slot_bitmap, stored
 
 WORDS_AT_ONCE = 1 << 19  # words that are numbered and counted together
 TEXT_AT_ONCE = 1 << 21  # bytes that are split into words together
@@ -107,15 +107,12 @@ def _suffixes(bits: int, frequent: np.ndarray, heavy: np.ndarray, most_words: in
     """
     shift = np.uint64(64 - bits)
 
-    def may_be(slots: np.ndarray) -> np.ndarray:
-        return frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 > 0
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, codes, words, hashes in _numbered(batches):
             one, two, pair = _first_hashes(codes, hashes)
             slot_one, slot_two = one >> shift, two >> shift
-            starts = (codes > 0) & may_be(slot_one)
-            goes_on = pair & may_be(slot_two)
+            starts = (codes > 0) & in_bitmap(frequent, slot_one)
+            goes_on = pair & in_bitmap(frequent, slot_two)
             at = starts.nonzero()[0]
             suffix = np.zeros((len(at), most_words), np.int32)
             suffix[:, 0] = codes[at]
@@ -202,11 +199,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, most_words: int = 5,
     bits = min(MOST_SLOT_BITS, max(16, (size // BYTES_A_SLOT).bit_length()))
     slots = stored(texts.mapInArrow(_slot_counts(bits), "slot long, n long").groupBy("slot")
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-slots")
-    frequent = np.zeros((1 << bits) // 8, np.uint8)
-    place = F.col("slot") + 1  # bitmap parts hold the places 1 to 32768, 32769 to 65536 and so on
-    for part in slots.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
-        frequent[(part["part"] - 1) * 4096:part["part"] * 4096] = np.frombuffer(part["bits"], np.uint8)
+    frequent = slot_bitmap(slots, bits)
     heavy = slots.where(F.col("n") > group_suffixes).select("slot").toPandas()["slot"].to_numpy(np.uint64)
 
     groups = size // BYTES_A_GROUP + 1

@@ -26,12 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staykit.llm.common import as_bytes, sorted_groups, stored, words_of
+from staykit.llm.common import as_bytes, in_bitmap, slot_bitmap, sorted_groups, stored, words_of
 from staykit.llm.components import connected_components
 
 HASHES_AT_ONCE = 1 << 16
 BLOCK_SHINGLES = 1 << 18  # shingles of a block, unless one set alone has more
 PIVOTS = 8
+MOST_SLOT_BITS = 29  # of the bitmaps that tell which parts and texts are compared: 64 MB
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,14 +98,31 @@ def _profiles(shingle_words: int, percent: int):
     return profile
 
 
-def _sets(shingle_words: int):
+def _slot_bits(rows: DataFrame) -> int:
+    """The size of a bitmap of which ``rows`` fill a sixteenth at most, as a power of two."""
+    return min(MOST_SLOT_BITS, 4 + max(12, rows.count().bit_length()))
+
+
+def _shared_parts(shared: np.ndarray, bits: int):
+    """The parts whose slot is in the bitmap ``shared``: all that several sets have, and few others."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column("parts")
+            owner = np.repeat(batch.column("set_key").to_numpy(), parts.value_lengths().to_numpy())
+            part = parts.flatten().to_numpy()
+            found = in_bitmap(shared, part & ((1 << bits) - 1))
+            yield pa.RecordBatch.from_arrays([pa.array(owner[found]), pa.array(part[found])], ["set_key", "part"])
+    return keep
+
+
+def _sets(shingle_words: int, wanted: np.ndarray):
+    """The n-gram sets of the texts whose slot is in the bitmap ``wanted``; no other text leaves its task."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
+            for at in in_bitmap(wanted, batch.column("slot").to_numpy()).nonzero()[0].tolist():
                 hashes = shingle_set(batch.column("text")[at].as_py(), shingle_words)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(at, 1) for c in ("set_key", "root", "blocks", "pivot")),
-                     pa.array([hashes.tobytes()], pa.binary())], ["set_key", "root", "blocks", "pivot", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("text_key").slice(at, 1), pa.array([hashes.tobytes()], pa.binary())],
+                                                 ["text_key", "shingles"])
     return read
 
 
@@ -168,19 +186,27 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rows = stored(texts.mapInArrow(_profiles(shingle_words, percent),
                                    "doc_id long, text_key long, set_key long, n_shingles long, parts array<long>"), "shingle-sets")
 
-    parts = rows.select("set_key", F.explode("parts").alias("part"))
-    least = parts.groupBy("part").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b < last")
+    least = stored(rows.select("set_key", F.explode("parts").alias("part")).groupBy("part")
+                   .agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b < last").drop("last"), "shared-parts")
+    bits = _slot_bits(least)
+    shared = slot_bitmap(least.select(F.pmod("part", F.lit(1 << bits)).alias("slot")), bits)
+    parts = rows.select("set_key", "parts").mapInArrow(_shared_parts(shared, bits), "set_key long, part long")
     groups = stored(connected_components(parts.join(least, "part").select(F.col("set_key").alias("a"), "b")), "set-groups")
 
-    members = (rows.select("set_key", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "set_key"), "set_key")
-               .groupBy("set_key", "root").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n")))
+    first = F.min(F.struct("text_key", "doc_id")).alias("first")
+    members = stored(rows.select("set_key", "doc_id", "text_key", "n_shingles")
+                     .join(groups.withColumnRenamed("node", "set_key"), "set_key")
+                     .groupBy("set_key", "root").agg(first, F.max("n_shingles").alias("n"))
+                     .select("set_key", "root", "n", "first.*"), "set-members")
+    bits = _slot_bits(members)
+    slot = F.pmod(F.xxhash64("text_key", "doc_id"), F.lit(1 << bits)).alias("slot")
+    wanted = slot_bitmap(members.select(slot), bits)
     sizes = members.groupBy("root").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / block_shingles).alias("blocks"))
     members = members.join(sizes, "root").select(
         "set_key", "text_key", "root", "blocks",
         (F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / PIVOTS)) == 0).alias("pivot"))
-    wanted = texts.select("text_key", "text").join(members, "text_key").dropDuplicates(["set_key"])
-    sets = stored(wanted.mapInArrow(_sets(shingle_words),
-                                    "set_key long, root long, blocks long, pivot boolean, shingles binary"), "compared-sets")
+    sets = stored(texts.select("text_key", slot, "text").mapInArrow(_sets(shingle_words, wanted), "text_key long, shingles binary")
+                  .join(members, "text_key").dropDuplicates(["set_key"]).drop("text_key"), "compared-sets")
 
     home = F.pmod(F.xxhash64(F.lit(1), "set_key"), "blocks")
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
