@@ -221,10 +221,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         largest = (named.groupBy("root", "component").agg(F.count("*").alias("sets"))
                    .groupBy("root").agg(F.max(F.struct("sets", "component"))["component"].alias("largest")))
         named = named.join(largest, "root").withColumn("seeks", F.col("component") != F.col("largest"))
-        seekers = named.where("seeks").select("root", home.alias("row")).distinct()
-        # Each block with sets outside the largest component meets every block of its group.
-        own = named.where("seeks").withColumns({"row": home, "place": F.explode(every)})
-        others = named.withColumns({"seeks": F.lit(False), "place": home}).join(seekers, "root")
+        # The sets outside the largest component fill as few lines as they can. Each line meets every block of its group.
+        lines = named.where("seeks").groupBy("root").agg(
+            F.ceil(F.sum(F.length("shingles")) / (8 * block_shingles)).alias("lines"))
+        named = named.join(lines, "root")
+        own = named.where("seeks").withColumns({"row": F.pmod(F.xxhash64(F.lit(2), "set_key"), "lines"), "place": F.explode(every)})
+        others = named.withColumns({"seeks": F.lit(False), "place": home, "row": F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col("lines") - 1))})
         columns = ["set_key", "shingles", "seeks", F.xxhash64("root", "row", "place").alias("block")]
         links = links.unionByName(_links(own.select(*columns).unionByName(others.select(*columns)), percent))
 
