@@ -37,7 +37,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     speakers = said.where("role is not null").select("conv_id", F.col("role").alias("speaker")).distinct()
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     head = F.when(own, F.lit("<|assistant|>\n")).otherwise(F.concat(
-        F.lit("<|user name="), _plain(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n")))
+        F.lit("<|user name="), F.replace(_plain(F.coalesce("role", F.lit("unknown"))), F.lit("|>"), F.lit("| >")), F.lit("|>\n")))
     lines = said.join(speakers, "conv_id").select(
         "conv_id", "speaker", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         F.struct("turn", "role", "said", head.alias("head"),
