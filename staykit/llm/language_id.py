@@ -13,21 +13,19 @@ its training texts and that are not much rarer there than elsewhere.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staykit.llm.common import as_bytes
 
 SLOTS_BITS = 21
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint64)  # odd, one per look-up
-LETTER = re.compile(r"[^\W\d_]")
 SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 BYTES_AT_ONCE = 1 << 22
 UNKNOWN = "und"
@@ -94,7 +92,7 @@ class LanguageFilter:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its part of all shares; ``und`` without text, letters or languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         shares = self.shares(text)
         best = int(shares.argmax())
@@ -107,24 +105,38 @@ def slots(codes: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(29))) * MULTIPLIERS[0] >> np.uint64(64 - SLOTS_BITS)).astype(np.int64)
 
 
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots of each language's n-grams, counted from 1 as Spark's bitmaps do."""
+    for batch in batches:
+        for places in slots(batch.column("gram").to_numpy()) + 1:
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(places)], ["lang", "place"])
+
+
 def learn_languages(docs: DataFrame, least_share: float = 1e-6, least_ratio: float = 0.3) -> LanguageFilter:
     """A filter learnt from all of ``docs`` (``lang``, ``text``).
 
     An n-gram belongs to a language if it makes up at least ``least_share`` of
     the language's n-grams, which bounds the filter's load, and at least
     ``least_ratio`` of the share it has in the language where it is commonest.
+    Only the filter's slots reach the driver: 256 KB a language at most.
     """
     counts = gram_counts(docs)
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = counts.join(F.broadcast(totals), "lang").select(
         "lang", "gram", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= least_share)
-    rows = shares.toPandas()
-    rows = rows[rows["share"] >= least_ratio * rows.groupby("gram")["share"].transform("max")]
-    languages = sorted(rows["lang"].unique())
+    most = F.max("share").over(Window.partitionBy("gram"))
+    own = shares.withColumn("most", most).where(F.col("share") >= least_ratio * F.col("most"))
+    filled = own.select("lang", "gram").mapInArrow(_places, "lang string, place long").groupBy(
+        "lang", F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    languages = sorted({row["lang"] for row in filled})
+    number = {lang: i for i, lang in enumerate(languages)}
     masks = np.zeros((max(1, -(-len(languages) // 64)), 1 << SLOTS_BITS), np.uint64)
-    for i, lang in enumerate(languages):
-        own = np.unique(slots(rows.loc[rows["lang"] == lang, "gram"].to_numpy()))
-        masks[i // 64][own] |= np.uint64(1 << (i % 64))
+    for row in filled:
+        i = number[row["lang"]]
+        flags = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(np.uint64)
+        start = (row["part"] - 1) * len(flags)
+        masks[i // 64][start:start + len(flags)] |= flags << np.uint64(i % 64)
     return LanguageFilter(languages, masks)
 
 
