@@ -32,6 +32,7 @@ from staykit.llm.components import connected_components
 HASHES_AT_ONCE = 1 << 16
 BLOCK_SHINGLES = 1 << 18  # shingles of a block, unless one set alone has more
 PIVOTS = 8
+SPARE_PARTS = 8  # one part in so many may be left out of a set's keys
 MOST_SLOT_BITS = 29  # of the bitmaps that tell which parts and texts are compared: 64 MB
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,22 +62,26 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts; similar sets that differ have at least one in common.
 
     The number of parts follows from the largest size on the set's level. A set also
-    takes part on the levels of the larger sets that may resemble it. One part more than
-    needed lets most sets leave out their empty parts, which would tell nothing.
+    takes part on the levels of the larger sets that may resemble it. There are more parts
+    than needed, and as many may be left out: those with the fewest n-grams, as unrelated
+    sets often agree on an empty part or on one common n-gram. Parts of one size are left out
+    or kept together, so of the parts on which two similar sets agree, both keep at least one.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * MIX, dtype=np.uint64)])
-    keys = []
+    keys = [np.zeros(0, np.uint64)]
     for level in range(_level(len(hashes)), _level(len(hashes) * 100 // percent) + 1):
         top = 8
         for _ in range(level):
             top = top * 3 // 2
         differences = 2 * top * (100 - percent) // (100 + percent)
-        parts = differences + 2
+        if not differences:  # sets as small as this are similar only if they are equal
+            continue
+        spare = 2 + differences // SPARE_PARTS
+        parts = differences + 1 + spare
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
-        used = np.diff(cuts) > 0
-        if (~used).sum() >= parts - differences:
-            used[:] = True
+        sizes = np.diff(cuts)
+        used = sizes >= np.partition(sizes, spare)[spare]
         place = np.arange(parts, dtype=np.uint64) * np.uint64(64) + np.uint64(level)
         keys.append((((sums[cuts[1:]] - sums[cuts[:-1]]) ^ (place * MIX)) * MIX)[used])
     return np.concatenate(keys)
