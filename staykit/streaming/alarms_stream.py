@@ -5,9 +5,9 @@ on where they stopped:
 
 1. ``readings`` keeps the latest delivery of each reading. A later delivery may correct its
    values, its time or its stay; then the place that it leaves hears of it too.
-2. ``runs`` keeps the readings of one stay and day, and sums them up as runs of normal and
+2. ``runs`` keeps the readings of one stay and week, and sums them up as runs of normal and
    abnormal times. A long stay is thus spread over many tasks.
-3. ``alarms`` joins a stay's runs across days into spells and writes what changed: new
+3. ``alarms`` joins a stay's runs across weeks into spells and writes what changed: new
    alarms, alarms that go on, and alarms that a late reading took back.
 
 The first two may write a row again after a stop, which the next one recognises by its load
@@ -31,14 +31,14 @@ from staykit.operators.dedup import latest_per_group
 from staykit.sources.schemas import KEY
 
 MINUTE = 60_000_000  # times are whole microseconds
-DAY = 1440 * MINUTE
+WEEK = 7 * 1440 * MINUTE
 SUSTAINED = 30 * MINUTE
 # The lowest and highest normal value of each measure that is watched.
 NORMAL = {"heartrate": (50.0, 120.0), "systemicsystolic": (90.0, float("inf")), "sao2": (90.0, float("inf"))}
 NO_VALUE, NORMAL_VALUE, ABNORMAL_VALUE = 0, 1, 2
 
-READINGS = f"{KEY} long, day long, vitalperiodicid long, loaded long, time long, " + ", ".join(f"{m} long" for m in NORMAL)
-RUNS = f"{KEY} long, day long, version long, measure string, runs array<long>, early array<long>"
+READINGS = f"{KEY} long, week long, vitalperiodicid long, loaded long, time long, " + ", ".join(f"{m} long" for m in NORMAL)
+RUNS = f"{KEY} long, week long, version long, measure string, runs array<long>, early array<long>"
 ALARMS = f"{KEY} long, measure string, started long, alarm long, ended long, times long, revision long"
 
 
@@ -49,29 +49,29 @@ def _status(measure: str) -> Column:
 
 
 def latest_readings(vitals: DataFrame) -> DataFrame:
-    """Each reading as last delivered, for every stay and day that it was ever in.
+    """Each reading as last delivered, for every stay and week that it was ever in.
 
     Where it is no longer, it has no values. Readings without an id, stay or time are left out.
     """
     time = F.unix_micros("observationtime")
     rows = vitals.where(f"vitalperiodicid is not null and {KEY} is not null and observationtime is not null").select(
-        "vitalperiodicid", F.struct(KEY, F.floor(time / DAY).alias("day")).alias("place"),
+        "vitalperiodicid", F.struct(KEY, F.floor(time / WEEK).alias("week")).alias("place"),
         F.coalesce(F.unix_micros("loadedat"), F.lit(0)).alias("loaded"), time.alias("time"),
         *[_status(m).cast("long").alias(m) for m in NORMAL])
     latest = rows.groupBy("vitalperiodicid").agg(
         F.max(F.struct("loaded", "time", "place", *NORMAL)).alias("now"), F.collect_set("place").alias("places"))
     here = F.col("place") == F.col("now.place")
     return latest.select("vitalperiodicid", "now", F.explode("places").alias("place")).select(
-        f"place.{KEY}", "place.day", "vitalperiodicid", "now.loaded", "now.time",
+        f"place.{KEY}", "place.week", "vitalperiodicid", "now.loaded", "now.time",
         *[F.when(here, F.col(f"now.{m}")).otherwise(NO_VALUE).alias(m) for m in NORMAL])
 
 
-def runs_of(times: np.ndarray, status: np.ndarray, day: int) -> tuple[list[int], list[int]]:
-    """The runs of normal and abnormal times of one day, and its early times.
+def runs_of(times: np.ndarray, status: np.ndarray, week: int) -> tuple[list[int], list[int]]:
+    """The runs of normal and abnormal times of one week, and its early times.
 
     Each run is five numbers: whether it is abnormal, its first and last time, its number of
     times, and its first time half an hour after the start (0 if none). The early times are
-    those at which a spell from the day before can reach half an hour.
+    those at which a spell from the week before can reach half an hour.
     """
     times, status = times[status != NO_VALUE], status[status != NO_VALUE]
     if not len(times):
@@ -85,12 +85,12 @@ def runs_of(times: np.ndarray, status: np.ndarray, day: int) -> tuple[list[int],
         due = start + int(np.searchsorted(times[start:end], times[start] + SUSTAINED))
         runs += [int(worst[start] == ABNORMAL_VALUE), int(times[start]), int(times[end - 1]), end - start,
                  int(times[due]) if due < end else 0]
-    return runs, times[:cuts[1]][:np.searchsorted(times, day * DAY + SUSTAINED) + 1].tolist()
+    return runs, times[:cuts[1]][:np.searchsorted(times, week * WEEK + SUSTAINED) + 1].tolist()
 
 
-def _sum_up_day(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds new readings to those of a stay's day; returns the measures whose runs changed."""
-    (stay, day), columns = key, ["vitalperiodicid", "loaded", "time", *NORMAL]
+def _sum_up_week(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds new readings to those of a stay's week; returns the measures whose runs changed."""
+    (stay, week), columns = key, ["vitalperiodicid", "loaded", "time", *NORMAL]
     version, held = state.get if state.exists else (0, b"")
     before = np.frombuffer(held, np.int64).reshape(-1, len(columns))
     rows = np.concatenate([before, *[f[columns].to_numpy(np.int64) for f in frames]])
@@ -99,17 +99,17 @@ def _sum_up_day(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -
     state.update((version + 1, rows.tobytes()))
     changed = []
     for i, measure in enumerate(NORMAL, 3):
-        runs = runs_of(rows[:, 2], rows[:, i], day)
-        if runs != runs_of(before[:, 2], before[:, i], day):
-            changed.append((stay, day, version + 1, measure, *runs))
-    yield pd.DataFrame(changed, columns=[KEY, "day", "version", "measure", "runs", "early"])
+        runs = runs_of(rows[:, 2], rows[:, i], week)
+        if runs != runs_of(before[:, 2], before[:, i], week):
+            changed.append((stay, week, version + 1, measure, *runs))
+    yield pd.DataFrame(changed, columns=[KEY, "week", "version", "measure", "runs", "early"])
 
 
-def spells(days: Iterable[tuple[list[int], list[int]]]) -> dict[int, list[int]]:
-    """Spells of half an hour or more from the runs of successive days: start to alarm, end and number of times."""
+def spells(weeks: Iterable[tuple[list[int], list[int]]]) -> dict[int, list[int]]:
+    """Spells of half an hour or more from the runs of successive weeks: start to alarm, end and number of times."""
     found: list[list[int]] = []
     going_on = False
-    for runs, early in days:
+    for runs, early in weeks:
         for abnormal, first, last, times, alarm in zip(*[iter(runs)] * 5):
             if abnormal and going_on:
                 spell = found[-1]
@@ -122,18 +122,18 @@ def spells(days: Iterable[tuple[list[int], list[int]]]) -> dict[int, list[int]]:
 
 
 def _raise_alarms(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in a stay's changed days; returns its alarms that are new, changed or taken back (without a time)."""
+    """Takes in a stay's changed weeks; returns its alarms that are new, changed or taken back (without a time)."""
     revision, text = state.get if state.exists else (0, "{}")
     measures = json.loads(text)
     changed = []
     for frame in frames:
         for row in frame.itertuples(index=False):
-            days = measures.setdefault(row.measure, {"days": {}, "alarms": {}})["days"]
-            if row.version > days.get(str(row.day), [0])[0]:
-                days[str(row.day)] = [row.version, [int(v) for v in row.runs], [int(v) for v in row.early]]
+            weeks = measures.setdefault(row.measure, {"weeks": {}, "alarms": {}})["weeks"]
+            if row.version > weeks.get(str(row.week), [0])[0]:
+                weeks[str(row.week)] = [row.version, [int(v) for v in row.runs], [int(v) for v in row.early]]
     for measure, known in measures.items():
         now = {str(start): rest for start, rest in
-               spells(known["days"][day][1:] for day in sorted(known["days"], key=int)).items()}
+               spells(known["weeks"][week][1:] for week in sorted(known["weeks"], key=int)).items()}
         changed += [(key[0], measure, int(start), *now.get(start, (0, 0, 0)), revision + 1)
                     for start in now.keys() | known["alarms"].keys() if now.get(start) != known["alarms"].get(start)]
         known["alarms"] = now
@@ -164,8 +164,8 @@ def run_alarm_streams(vitals_stream: DataFrame, output_path: str, checkpoint_pat
         return spark.readStream.schema(schema).parquet(f"{output_path}/{name}")
 
     start(latest_readings(vitals_stream), "readings", "update")
-    start(follow("readings", READINGS).groupBy(KEY, "day").applyInPandasWithState(
-        _sum_up_day, RUNS, "version long, readings binary", "update", GroupStateTimeout.NoTimeout), "runs", "update")
+    start(follow("readings", READINGS).groupBy(KEY, "week").applyInPandasWithState(
+        _sum_up_week, RUNS, "version long, readings binary", "update", GroupStateTimeout.NoTimeout), "runs", "update")
     start(follow("runs", RUNS).groupBy(KEY).applyInPandasWithState(
         _raise_alarms, ALARMS, "revision long, measures string", "update", GroupStateTimeout.NoTimeout), "alarms", "update")
     return queries

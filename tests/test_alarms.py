@@ -59,7 +59,7 @@ def test_alarms_equal_a_batch_computation_after_each_restart(spark, small_dir, t
 
 
 def test_late_and_corrected_readings_change_alarms(spark, tmp_path):
-    midnight = datetime(2025, 3, 2, tzinfo=timezone.utc)
+    midnight = datetime(2025, 3, 6, tzinfo=timezone.utc)
     schema, arrivals = SOURCE_SCHEMAS["vital_signs"], str(tmp_path / "arrivals")
 
     def deliver(loaded, *readings):
@@ -75,7 +75,7 @@ def test_late_and_corrected_readings_change_alarms(spark, tmp_path):
         assert utc == {(r[0], r[1], *(t.timestamp() for t in r[2:5]), r[5]) for r in _expected(delivered)}
         return {(r[0], r[5]) for r in got}
 
-    # A spell across midnight that reaches half an hour on the second day; a short one; odd values.
+    # A spell across two weeks (counted from 1970) that reaches half an hour in the second; a short one; odd values.
     assert deliver(1, (1, 7, -20, 130.0), (2, 7, -5, 130.0), (3, 7, 5, 40.0), (4, 7, 10, 130.0), (5, 7, 40, 121.0),
                    (6, 8, 0, 130.0), (7, 8, 29, 130.0), (8, 8, 30, math.nan), (9, 8, 35, None), (10, 8, None, 1.0)) == {(7, 5)}
     # A late normal reading splits the spell; a repeated delivery changes nothing.
