@@ -26,13 +26,14 @@ EVENT_PARTS = 8
 def first_known(events: DataFrame, stays: DataFrame, event_id: str, hours: Sequence[int], key: str = KEY) -> DataFrame:
     """Events with ``known``: the stay and the first landmark by which the event was loaded.
 
-    Events loaded after the last landmark, or of no known stay, are left out.
+    Events loaded after the last landmark, or of no known stay, are left out. The stays are
+    never broadcast: repeated for each part they are far larger than their table's size tells.
     """
     admitted = stays.select(key, "unitadmittime", F.explode(F.sequence(F.lit(0), F.lit(EVENT_PARTS - 1))).alias("_part"))
     delay = F.unix_micros("loadedat") - F.unix_micros("unitadmittime")
     landmark = F.coalesce(*[F.when(delay <= h * 3_600_000_000, F.lit(h).cast("long")) for h in sorted(hours)])
     return (events.withColumn("_part", F.pmod(F.xxhash64(event_id), F.lit(EVENT_PARTS)).cast("int"))
-            .join(admitted, [key, "_part"]).withColumn("_hours", landmark).where("_hours is not null")
+            .join(admitted.hint("merge"), [key, "_part"]).withColumn("_hours", landmark).where("_hours is not null")
             .withColumn("known", F.struct(F.col(key).alias("stay"), F.col("_hours").alias("hours"))))
 
 

@@ -14,7 +14,7 @@ from reply_rules import parse
 from rowcheck import assert_same_rows, duck, normalised
 from staykit.functions.replies import EXPIRED, SURVIVED
 from staykit.operators.history import patient_history
-from staykit.plans import feature_jobs, history_jobs, neighbours, scoring_jobs
+from staykit.plans import feature_jobs, history_jobs, landmarks, neighbours, scoring_jobs
 from staykit.plans.features import masked_features
 from staykit.sources.catalog import read_source
 from staykit.sources.schemas import CRITICAL_LABS, KEY, MASKED_COLUMNS
@@ -48,6 +48,13 @@ def test_landmarks_equal_feature_tables_built_from_known_rows(spark, folder):
             normalised(want.collect())
 
 
+def test_landmarks_never_broadcast_the_repeated_stays(spark, small_dir):
+    src = feature_jobs.load_feature_sources(spark, small_dir)
+    known = landmarks.first_known(src["lab_results"], src["stays"], "labid", landmarks.LANDMARK_HOURS)
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similar_stays_are_near_the_true_nearest(spark, small_dir):
     features = history_jobs.masked_feature_table(spark, small_dir)
     outcomes = spark.read.parquet(f"{small_dir}/stay_outcomes.parquet")
