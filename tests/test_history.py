@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,22 @@ def test_similar_stays_are_near_the_true_nearest(spark, small_dir):
         assert sum(r.distance for r in found) <= best * (1 + slack)
 
 
+def test_the_search_for_similar_stays_holds_one_cell_at_a_time():
+    def batch(cell, asks, ids, *vectors):
+        return pa.RecordBatch.from_pydict({"cell": [cell] * len(ids), "asks": [asks] * len(ids), "id": ids, "v": list(vectors),
+                                           "expired": pa.array([None if asks else i > 1 for i in ids], pa.bool_())})
+
+    read = []
+    rows = (read.append(b) or b for b in (batch(0, False, [1, 2], [0.0, 0.0], [3.0, 4.0]), batch(0, True, [7], [0.0, 0.0]),
+                                          batch(0, True, [8], [3.0, 4.0]), batch(1, False, [3], [1.0, 0.0]),
+                                          batch(1, True, [7], [0.0, 0.0])))
+    found = neighbours.search_cells(2)(rows)
+    first = next(found).to_pylist()
+    assert len(read) == 2  # answered before the next vectors are read
+    near = [(r["vector"], sorted(tuple(n.values()) for n in r["near"])) for r in first + [r for b in found for r in b.to_pylist()]]
+    assert near == [(7, [(0.0, 1, False), (5.0, 2, True)]), (8, [(0.0, 2, True), (5.0, 1, False)]), (7, [(1.0, 3, True)])]
+
+
 def test_unsupported_factors_match_plain_python(spark, folder):
     names = defaultdict(str)
     for r in spark.read.parquet(f"{folder}/lab_results.parquet").select(KEY, "labname").collect():
