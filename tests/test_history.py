@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reply_rules import parse
 from rowcheck import assert_same_rows, duck, normalised
 from staykit.functions.replies import EXPIRED, SURVIVED
+from staykit.operators import shifts
 from staykit.operators.history import patient_history
 from staykit.plans import feature_jobs, history_jobs, landmarks, neighbours, scoring_jobs
 from staykit.plans.features import masked_features
@@ -164,6 +165,26 @@ def test_heart_rate_shifts_equal_the_unpruned_search(spark, folder):
             assert cost == pytest.approx(least[-1])
 
 
+def test_stays_split_together_equal_stays_split_alone(spark):
+    rng = np.random.default_rng(5)
+    stays = [np.round(rng.normal(80, 8, n) + 40 * (np.arange(n) > n // 2)) for n in (1, 2, 9, 1, 30, 100, 101, 250, 17)]
+    sizes = np.array([len(v) for v in stays])
+    alone = [[start for start in shifts.best_split(v, 1000.0)] for v in stays]
+    first = shifts.short_splits(np.concatenate(stays), sizes, 1000.0)
+    assert [np.flatnonzero(part).tolist() for part in np.split(first, np.cumsum(sizes)[:-1])] == alone
+
+    rows = [(1000 * s + i, s, i, float(v), datetime(2025, 1, 1)) for s, values in enumerate(stays) for i, v in enumerate(values)]
+    made = spark.createDataFrame(rows, f"vitalperiodicid long, {KEY} long, observationoffset long, heartrate double, loadedat timestamp")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)  # so that stays go on over several batches
+    try:
+        got = sorted((r[0], r.position, r.start_offset) for r in shifts.level_shifts(made).collect())
+    finally:
+        spark.conf.set(size, before)
+    assert got == [(s, i, start) for s, starts in enumerate(alone) for i, start in enumerate(starts, 1)]
+
+
 def test_history_counts_only_what_had_ended(spark):
     day = datetime(2025, 1, 1)
     rows = [(1, "a", day, 0), (2, "a", day, 60), (3, "a", day + timedelta(hours=1), None), (4, "a", day + timedelta(hours=2), -600),
