@@ -1,30 +1,23 @@
 """Alarms for vital signs that stay abnormal, raised while monitor readings stream in.
 
-Three streams follow each other. Each keeps its own progress and state, so all of them go
-on where they stopped:
-
-1. ``readings`` keeps the latest delivery of each reading. A later delivery may correct its
-   values, its time or its stay; then the place that it leaves hears of it too.
-2. ``runs`` keeps the readings of one stay and week, and sums them up as runs of normal and
-   abnormal times. A long stay is thus spread over many tasks.
-3. ``alarms`` joins a stay's runs across weeks into spells and writes what changed: new
-   alarms, alarms that go on, and alarms that a late reading took back.
-
-The first two may write a row again after a stop, which the next one recognises by its load
-time or version. The last replaces the folder of a repeated batch, so no alarm is raised twice.
+Each micro-batch does three things:
+
+1. It keeps the latest delivery of the readings that it brings. A later delivery may correct
+   a reading's values, its time or its stay; then the stay that it leaves hears of it too.
+2. It finds the spells of the stays concerned anew, from all their readings. Spells are first
+   looked for within weeks and then joined across them, which spreads a long stay over many tasks.
+3. It writes what changed: new alarms, alarms that go on, and alarms that a late reading took back.
+
+Every batch has its own folders and reads only those of earlier ones. One that runs again after
+a stop replaces its folders, so no alarm is lost or raised twice. Readings are kept in files, not in
+memory, since late ones count however late they are.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staykit.functions.numeric import finite_or_null
 from staykit.operators.dedup import latest_per_group
@@ -37,9 +30,8 @@ SUSTAINED = 30 * MINUTE
 NORMAL = {"heartrate": (50.0, 120.0), "systemicsystolic": (90.0, float("inf")), "sao2": (90.0, float("inf"))}
 NO_VALUE, NORMAL_VALUE, ABNORMAL_VALUE = 0, 1, 2
 
-READINGS = f"{KEY} long, week long, vitalperiodicid long, loaded long, time long, " + ", ".join(f"{m} long" for m in NORMAL)
-RUNS = f"{KEY} long, week long, version long, measure string, runs array<long>, early array<long>"
-ALARMS = f"{KEY} long, measure string, started long, alarm long, ended long, times long, revision long"
+READINGS = f"vitalperiodicid long, {KEY} long, loaded long, here boolean, time long, " + ", ".join(f"{m} int" for m in NORMAL)
+ALARMS = f"{KEY} long, measure string, started long, alarm long, ended long, times long"
 
 
 def _status(measure: str) -> Column:
@@ -48,127 +40,103 @@ def _status(measure: str) -> Column:
     return F.when(value.between(low, high), NORMAL_VALUE).when(value.isNotNull(), ABNORMAL_VALUE).otherwise(NO_VALUE)
 
 
-def latest_readings(vitals: DataFrame) -> DataFrame:
-    """Each reading as last delivered, for every stay and week that it was ever in.
+def delivered_readings(vitals: DataFrame) -> DataFrame:
+    """Readings as delivered. Those without an id, stay or time are left out."""
+    return vitals.where(f"vitalperiodicid is not null and {KEY} is not null and observationtime is not null").select(
+        "vitalperiodicid", KEY, F.coalesce(F.unix_micros("loadedat"), F.lit(0)).alias("loaded"), F.lit(True).alias("here"),
+        F.unix_micros("observationtime").alias("time"), *[_status(m).alias(m) for m in NORMAL])
 
-    Where it is no longer, it has no values. Readings without an id, stay or time are left out.
-    """
-    time = F.unix_micros("observationtime")
-    rows = vitals.where(f"vitalperiodicid is not null and {KEY} is not null and observationtime is not null").select(
-        "vitalperiodicid", F.struct(KEY, F.floor(time / WEEK).alias("week")).alias("place"),
-        F.coalesce(F.unix_micros("loadedat"), F.lit(0)).alias("loaded"), time.alias("time"),
-        *[_status(m).cast("long").alias(m) for m in NORMAL])
-    latest = rows.groupBy("vitalperiodicid").agg(
-        F.max(F.struct("loaded", "time", "place", *NORMAL)).alias("now"), F.collect_set("place").alias("places"))
-    here = F.col("place") == F.col("now.place")
-    return latest.select("vitalperiodicid", "now", F.explode("places").alias("place")).select(
-        f"place.{KEY}", "place.week", "vitalperiodicid", "now.loaded", "now.time",
-        *[F.when(here, F.col(f"now.{m}")).otherwise(NO_VALUE).alias(m) for m in NORMAL])
-
-
-def runs_of(times: np.ndarray, status: np.ndarray, week: int) -> tuple[list[int], list[int]]:
-    """The runs of normal and abnormal times of one week, and its early times.
-
-    Each run is five numbers: whether it is abnormal, its first and last time, its number of
-    times, and its first time half an hour after the start (0 if none). The early times are
-    those at which a spell from the week before can reach half an hour.
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each reading as last delivered, for every stay that it was ever in. Where it is no longer, it has no values."""
+    fields = ["loaded", "here", "time", KEY, *NORMAL]
+    latest = readings.repartition("vitalperiodicid").groupBy("vitalperiodicid", KEY).agg(
+        F.max(F.struct(*fields)).alias("own")).withColumn("now", F.max("own").over(Window.partitionBy("vitalperiodicid")))
+    here = F.col(KEY) == F.col(f"now.{KEY}")
+    return latest.select("vitalperiodicid", KEY, "now.loaded", here.alias("here"), "now.time",
+                         *[F.when(here, F.col(f"now.{m}")).otherwise(NO_VALUE).alias(m) for m in NORMAL])
+
+
+def week_runs(readings: DataFrame) -> DataFrame:
+    """Runs of normal and of abnormal times, cut where a week ends.
+
+    ``due`` is the first time half an hour after the start ``first``. ``opens`` and ``closes`` mark
+    a week's first and last run. In the first half hour of a week each time of its first run
+    has a row of its own, as a spell from an earlier week can reach half an hour there.
     """
-    times, status = times[status != NO_VALUE], status[status != NO_VALUE]
-    if not len(times):
-        return [], []
-    times, at = np.unique(times, return_inverse=True)
-    worst = np.zeros(len(times), np.int64)
-    np.maximum.at(worst, at, status)
-    cuts = [0, *(np.flatnonzero(np.diff(worst)) + 1).tolist(), len(times)]
-    runs: list[int] = []
-    for start, end in zip(cuts, cuts[1:]):
-        due = start + int(np.searchsorted(times[start:end], times[start] + SUSTAINED))
-        runs += [int(worst[start] == ABNORMAL_VALUE), int(times[start]), int(times[end - 1]), end - start,
-                 int(times[due]) if due < end else 0]
-    return runs, times[:cuts[1]][:np.searchsorted(times, week * WEEK + SUSTAINED) + 1].tolist()
-
-
-def _sum_up_week(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds new readings to those of a stay's week; returns the measures whose runs changed."""
-    (stay, week), columns = key, ["vitalperiodicid", "loaded", "time", *NORMAL]
-    version, held = state.get if state.exists else (0, b"")
-    before = np.frombuffer(held, np.int64).reshape(-1, len(columns))
-    rows = np.concatenate([before, *[f[columns].to_numpy(np.int64) for f in frames]])
-    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    rows = rows[np.append(rows[1:, 0] != rows[:-1, 0], True)]
-    state.update((version + 1, rows.tobytes()))
-    changed = []
-    for i, measure in enumerate(NORMAL, 3):
-        runs = runs_of(rows[:, 2], rows[:, i], week)
-        if runs != runs_of(before[:, 2], before[:, i], week):
-            changed.append((stay, week, version + 1, measure, *runs))
-    yield pd.DataFrame(changed, columns=[KEY, "week", "version", "measure", "runs", "early"])
-
-
-def spells(weeks: Iterable[tuple[list[int], list[int]]]) -> dict[int, list[int]]:
-    """Spells of half an hour or more from the runs of successive weeks: start to alarm, end and number of times."""
-    found: list[list[int]] = []
-    going_on = False
-    for runs, early in weeks:
-        for abnormal, first, last, times, alarm in zip(*[iter(runs)] * 5):
-            if abnormal and going_on:
-                spell = found[-1]
-                spell[1] = spell[1] or next((t for t in early if t >= spell[0] + SUSTAINED), 0)
-                spell[2:] = last, spell[3] + times
-            elif abnormal:
-                found.append([first, alarm, last, times])
-            going_on = bool(abnormal)
-    return {start: rest for start, *rest in found if rest[0]}
-
-
-def _raise_alarms(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in a stay's changed weeks; returns its alarms that are new, changed or taken back (without a time)."""
-    revision, text = state.get if state.exists else (0, "{}")
-    measures = json.loads(text)
-    changed = []
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            weeks = measures.setdefault(row.measure, {"weeks": {}, "alarms": {}})["weeks"]
-            if row.version > weeks.get(str(row.week), [0])[0]:
-                weeks[str(row.week)] = [row.version, [int(v) for v in row.runs], [int(v) for v in row.early]]
-    for measure, known in measures.items():
-        now = {str(start): rest for start, rest in
-               spells(known["weeks"][week][1:] for week in sorted(known["weeks"], key=int)).items()}
-        changed += [(key[0], measure, int(start), *now.get(start, (0, 0, 0)), revision + 1)
-                    for start in now.keys() | known["alarms"].keys() if now.get(start) != known["alarms"].get(start)]
-        known["alarms"] = now
-    state.update((revision + 1, json.dumps(measures)))
-    yield pd.DataFrame(changed, columns=[KEY, "measure", "started", "alarm", "ended", "times", "revision"])
+    week = F.floor(F.col("time") / WEEK)
+    times = readings.withColumn("week", week).repartition(KEY, "week").groupBy(KEY, "week", "time").agg(
+        *[F.max(m).alias(m) for m in NORMAL])
+    status = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("status")) for m in NORMAL]))
+    in_week = Window.partitionBy(KEY, "week", "measure").orderBy("time")
+    time, abnormal = F.col("time"), F.col("abnormal")
+    return (times.select(KEY, "week", "time", status).where(F.col("status") != NO_VALUE)
+            .withColumn("abnormal", F.col("status") == ABNORMAL_VALUE)
+            .withColumns({"before": F.lag("abnormal").over(in_week), "next": F.lead("time").over(in_week)})
+            .withColumns({"first": F.max(F.when(~F.col("before").eqNullSafe(abnormal), time)).over(in_week),
+                          "opening": F.min("time").over(in_week)})
+            .withColumn("opens", F.col("first") == F.col("opening"))
+            .withColumn("part", F.when(F.col("opens") & (time < F.col("week") * WEEK + SUSTAINED), time))
+            .groupBy(KEY, "week", "measure", "first", "abnormal", "opens", "part").agg(
+                F.min("time").alias("start"), F.max("time").alias("last"), F.count("*").alias("times"),
+                F.min(F.when(time >= F.col("first") + SUSTAINED, time)).alias("due"),
+                F.bool_or(F.col("next").isNull()).alias("closes")))
+
+
+def sustained_spells(readings: DataFrame) -> DataFrame:
+    """Spells of half an hour or more: first time, time of the alarm, last time and number of times."""
+    edge = F.col("opens") | F.col("closes")
+    # Only runs at the edge of a week can go on in another one; each of the others stands alone.
+    chain = Window.partitionBy(KEY, "measure", "alone").orderBy("start")
+    goes_on = F.col("opens") & F.coalesce(F.lag("abnormal").over(chain), F.lit(False))
+    due = F.when(F.col("started") == F.col("first"), F.col("due")).when(
+        F.col("start") >= F.col("started") + SUSTAINED, F.col("start"))
+    return (week_runs(readings).where(F.col("abnormal") | edge).withColumn("alone", F.when(~edge, F.col("first")))
+            .withColumn("begins", F.col("abnormal") & ~goes_on)
+            .withColumn("started", F.max(F.when(F.col("begins"), F.col("first"))).over(chain)).where("abnormal")
+            .groupBy(KEY, "measure", "started").agg(F.min(due).alias("alarm"), F.max("last").alias("ended"),
+                                                    F.sum("times").alias("times"))
+            .where("alarm is not null"))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    return latest_per_group(changes, [KEY, "measure", "started"], ["batch_id"]).where("alarm is not null").drop("batch_id")
 
 
 def run_alarm_streams(vitals_stream: DataFrame, output_path: str, checkpoint_path: str,
                       available_now: bool = True) -> list[StreamingQuery]:
-    """Starts the three streams; with ``available_now`` each ends after what has arrived, before the next begins."""
+    """Starts the stream; with ``available_now`` it ends after what has arrived."""
     spark = vitals_stream.sparkSession
-    queries = []
-
-    def start(rows: DataFrame, name: str, mode: str) -> None:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if name == "alarms":
-                batch.write.mode("overwrite").parquet(f"{output_path}/alarms/batch_id={batch_id}")
-            else:
-                batch.write.mode("append").parquet(f"{output_path}/{name}")
-
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{checkpoint_path}/{name}")
-        queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
-        if available_now:
-            queries[-1].awaitTermination()
-
-    def follow(name: str, schema: str) -> DataFrame:
-        spark.createDataFrame([], schema).write.mode("append").parquet(f"{output_path}/{name}")  # so that it exists
-        return spark.readStream.schema(schema).parquet(f"{output_path}/{name}")
 
-    start(latest_readings(vitals_stream), "readings", "update")
-    start(follow("readings", READINGS).groupBy(KEY, "week").applyInPandasWithState(
-        _sum_up_week, RUNS, "version long, readings binary", "update", GroupStateTimeout.NoTimeout), "runs", "update")
-    start(follow("runs", RUNS).groupBy(KEY).applyInPandasWithState(
-        _raise_alarms, ALARMS, "revision long, measures string", "update", GroupStateTimeout.NoTimeout), "alarms", "update")
-    return queries
+    def table(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(f"{schema}, batch_id long").parquet(f"{output_path}/{name}")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        def write(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{output_path}/{name}/batch_id={batch_id}")
+            return table(name, rows_of[name]).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+        earlier = F.col("batch_id") < batch_id
+        arrived = write(delivered_readings(batch), "arrived")
+        known = table("readings", READINGS).where(earlier).drop("batch_id").join(
+            arrived.select("vitalperiodicid").distinct(), "vitalperiodicid", "left_semi")
+        stays = write(latest_readings(arrived.unionByName(known)), "readings").select(KEY).distinct()
+        readings = latest_per_group(table("readings", READINGS).where(F.col("batch_id") <= batch_id).join(
+            stays, KEY, "left_semi"), [KEY, "vitalperiodicid"], ["batch_id"])
+        before = _standing(table("alarms", ALARMS).where(earlier)).join(stays, KEY, "left_semi")
+        spell, found = [KEY, "measure", "started"], ["alarm", "ended", "times"]
+        changes = sustained_spells(readings).select(*spell, F.struct(*found).alias("now")).join(
+            before.select(*spell, F.struct(*found).alias("then")), spell, "full").where("not (now <=> then)")
+        write(changes.select(*spell, "now.*"), "alarms")
+
+    rows_of = {"arrived": READINGS, "readings": READINGS, "alarms": ALARMS}
+    for name, schema in rows_of.items():  # so that the first batch finds tables
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{output_path}/{name}/batch_id=-1")
+    writer = vitals_stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_path)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return [query]
 
 
 def current_alarms(spark: SparkSession, output_path: str) -> DataFrame:
@@ -177,13 +145,12 @@ def current_alarms(spark: SparkSession, output_path: str) -> DataFrame:
     One row for each spell of at least half an hour: its first time, the time at which the
     alarm was due, its last time, and its number of distinct times.
     """
-    changes = spark.read.schema(ALARMS).parquet(f"{output_path}/alarms")
-    latest = latest_per_group(changes, [KEY, "measure", "started"], ["revision"]).where("alarm > 0")
-    return latest.select(KEY, "measure", F.timestamp_micros("started").alias("started_at"),
-                         F.timestamp_micros("alarm").alias("alarm_at"), F.timestamp_micros("ended").alias("ended_at"), "times")
+    standing = _standing(spark.read.schema(f"{ALARMS}, batch_id long").parquet(f"{output_path}/alarms"))
+    return standing.select(KEY, "measure", F.timestamp_micros("started").alias("started_at"),
+                           F.timestamp_micros("alarm").alias("alarm_at"), F.timestamp_micros("ended").alias("ended_at"), "times")
 
 
 def stream_alarms(spark: SparkSession, vitals_stream: DataFrame, output_path: str, checkpoint_path: str) -> DataFrame:
-    """Runs the streams over everything available and returns the alarms."""
+    """Runs the stream over everything available and returns the alarms."""
     run_alarm_streams(vitals_stream, output_path, checkpoint_path)
     return current_alarms(spark, output_path)

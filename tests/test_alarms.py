@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from random import Random
 
 from pyspark.sql import functions as F
 
 from staykit.sources.catalog import read_source
 from staykit.sources.schemas import SOURCE_SCHEMAS
-from staykit.streaming.alarms_stream import current_alarms, run_alarm_streams
+from staykit.streaming.alarms_stream import current_alarms, delivered_readings, run_alarm_streams, sustained_spells
 
 KEY = "patientunitstayid"
 ABNORMAL = {"heartrate": lambda v: v < 50 or v > 120, "systemicsystolic": lambda v: v < 90, "sao2": lambda v: v < 90}
@@ -85,3 +86,22 @@ def test_late_and_corrected_readings_change_alarms(spark, tmp_path):
     assert deliver(3, (11, 7, 0, 80.0)) == {(7, 5), (8, 3)}
     # A correction takes an alarm back.
     assert deliver(5, (7, 8, 29, 100.0)) == {(7, 5)}
+
+
+def test_spells_across_weeks_are_found_without_python_calls(spark):
+    week = datetime(2025, 3, 6, tzinfo=timezone.utc)  # weeks are counted from 1970
+    schema = SOURCE_SCHEMAS["vital_signs"]
+    random, rows = Random(7), []
+    for stay in range(120):  # readings made up for the test, most of them near the turns of weeks
+        for _ in range(random.randint(1, 14)):
+            at = random.randint(0, 2) * 7 * 1440 + random.choice([random.randint(-40, 75), random.randint(-9000, 9000)])
+            rows.append({"vitalperiodicid": len(rows), KEY: stay, "observationoffset": 0, "loadedat": week,
+                         "observationtime": week + timedelta(minutes=at), "heartrate": random.choice([130.0, 130.0, 130.0, 80.0])})
+    vitals = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    spells = sustained_spells(delivered_readings(vitals))
+    plan = spells._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    micros = lambda t: round(t.timestamp() * 1e6)
+    expected = {(r[0], r[1], *map(micros, r[2:5]), r[5]) for r in _expected([{"systemicsystolic": None, "sao2": None} | r for r in rows])}
+    got = [tuple(r) for r in spells.collect()]
+    assert len(expected) > 50 and len(got) == len(expected) and set(got) == expected
